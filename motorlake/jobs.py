@@ -310,3 +310,13 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return P.brand_spelling_variants(_raw(spark, folder))
+
+
+# Lineage --------------------------------------------------------------------
+
+
+def stamp_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The business columns restamped as one new load with fresh row ids."""
+    from motorlake.sources.raw_store import stamp_lineage as stamp
+
+    return stamp(_raw(spark, folder).select(*L.BUSINESS_COLUMNS), "load-restamp")
