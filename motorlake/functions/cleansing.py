@@ -54,8 +54,9 @@ def check_on_error(on_error: str) -> str:
 
 
 def is_blank(c: Column) -> Column:
-    """NULL, empty or only U+0020 spaces.  A tab is not blank."""
-    return c.isNull() | c.rlike("^ *$")
+    """NULL, empty or only U+0020 spaces.  A tab is not blank.  (Spark's
+    ``trim`` removes U+0020 only.)"""
+    return c.isNull() | (F.trim(c) == "")
 
 
 def blank_to_null(c: Column) -> Column:
@@ -73,6 +74,20 @@ def remove_tokens(c: Column, tokens: list[str] | tuple[str, ...]) -> Column:
     return reduce(lambda acc, tok: F.replace(acc, F.lit(tok), F.lit("")), tokens, c)
 
 
+def quantity_candidate(c: Column, strip: list[str] | tuple[str, ...]) -> Column:
+    """The whole number left after removing ``strip``, or NULL when the rest
+    is not optional spaces, an optional sign, ASCII digits and optional
+    spaces within the 32-bit range.  Blank input is not treated specially."""
+    stripped = remove_tokens(c, strip)
+    return F.when(stripped.rlike(WHOLE_NUMBER_PATTERN), F.trim(stripped).try_cast("int"))
+
+
+def from_candidate(c: Column, candidate: Column) -> Parsed:
+    """Blank input gives NULL; otherwise the candidate, bad when NULL."""
+    blank = is_blank(c)
+    return Parsed(F.when(~blank, candidate), ~blank & candidate.isNull())
+
+
 def parse_quantity(c: Column, strip: list[str] | tuple[str, ...]) -> Parsed:
     """Whole number from text such as ``'1,500 cc'`` after removing ``strip``.
 
@@ -80,39 +95,42 @@ def parse_quantity(c: Column, strip: list[str] | tuple[str, ...]) -> Parsed:
     spaces, an optional sign, ASCII digits and optional spaces, within the
     32-bit signed range.
     """
-    stripped = remove_tokens(c, strip)
-    as_int = F.trim(stripped).try_cast("int")
-    ok = stripped.rlike(WHOLE_NUMBER_PATTERN) & as_int.isNotNull()
-    blank = is_blank(c)
-    return Parsed(F.when(~blank & ok, as_int), ~blank & ~ok)
+    return from_candidate(c, quantity_candidate(c, strip))
 
 
-def parse_day_first_timestamp(c: Column) -> Parsed:
-    """Day-first wall time such as ``'05/03/2021 14:07'``, read as UTC.
+def timestamp_text(c: Column) -> Column:
+    """Posting time text with surrounding U+0020 spaces removed."""
+    return F.trim(c)
 
-    Accepts one- or two-digit day, month, hour and minute, a four-digit year,
-    runs of ``/ - . :`` or space between fields, surrounding spaces, a missing
-    time (midnight) and trailing seconds (ignored).  The date must exist and
-    the hour and minute must be in range.
-    """
-    text = F.regexp_replace(c, r"^ +| +$", "")
-    matched = text.rlike(DAY_FIRST_PATTERN)
 
-    def group(i: int) -> Column:
-        return F.regexp_extract(text, DAY_FIRST_PATTERN, i)
+def timestamp_fields(text: Column) -> Column:
+    """The numeric fields of a well-formed day-first time, else NULL."""
+    return F.when(text.rlike(DAY_FIRST_PATTERN), F.split(text, _TS_SEP))
+
+
+def timestamp_from_fields(c: Column, fields: Column) -> Parsed:
+    """Day, month, year, hour and minute fields to a UTC timestamp; a date
+    that does not exist or an hour or minute out of range is bad."""
 
     def part(i: int, default: int | None = None) -> Column:
-        g = group(i)
-        if default is None:
-            return g.try_cast("int")
-        return F.when(g == "", F.lit(default)).otherwise(g.try_cast("int"))
+        v = F.try_element_at(fields, F.lit(i)).try_cast("int")
+        return v if default is None else F.coalesce(v, F.lit(default))
 
     ts = F.try_make_timestamp(
         part(3), part(2), part(1), part(4, 0), part(5, 0), F.lit(0).cast("decimal(16,6)"), F.lit("UTC")
     )
-    value = F.when(matched, ts)
-    blank = is_blank(c)
-    return Parsed(F.when(~blank, value), ~blank & value.isNull())
+    return from_candidate(c, F.when(fields.isNotNull(), ts))
+
+
+def parse_day_first_timestamp(c: Column) -> Parsed:
+    """Day-first wall time such as ``'05/03/2021 14:07'``, read as UTC.
+
+    Accepts one- or two-digit day, month, hour and minute, a four-digit year,
+    runs of ``/ - . :`` or space between fields, surrounding spaces, a missing
+    time (midnight) and trailing seconds (ignored).  The date must exist and
+    the hour and minute must be in range.
+    """
+    return timestamp_from_fields(c, timestamp_fields(timestamp_text(c)))
 
 
 def double_to_whole(c: Column) -> Parsed:

@@ -95,18 +95,46 @@ KM_TOKENS = (",", " km")
 PRICE_TOKENS = (",", "Tk ")
 
 
-def _parsers() -> dict[str, tuple[str, C.Parsed]]:
-    """Clean column -> (raw column, parsed value) for the seven typed rules."""
+# Typed clean column -> raw column.
+TYPED_SOURCES = {
+    "engine_capacity": "engine_capacityx",
+    "km_run": "kilometers_runx",
+    "posted_on": "posted_on",
+    "price": "price",
+    "reg_year": "registration_yearx",
+    "views": "views",
+    "man_year": "year_of_manufacturex",
+}
+
+
+def with_parsed(df: DataFrame) -> tuple[DataFrame, dict[str, C.Parsed]]:
+    """Add the intermediate columns of the seven typed rules to ``df`` and
+    return the parsed values and flags, which refer to them.
+
+    Each costly intermediate (token removal, trimming, the date pattern) is
+    its own projected column used several times later, which Catalyst keeps
+    as a separate projection instead of re-inlining, so every regular
+    expression runs once per row.  The projections still fuse into one
+    generated code stage.
+    """
     col = F.col
-    return {
-        "engine_capacity": ("engine_capacityx", C.parse_quantity(col("engine_capacityx"), ENGINE_TOKENS)),
-        "km_run": ("kilometers_runx", C.parse_quantity(col("kilometers_runx"), KM_TOKENS)),
-        "posted_on": ("posted_on", C.parse_day_first_timestamp(col("posted_on"))),
-        "price": ("price", C.parse_quantity(col("price"), PRICE_TOKENS)),
-        "reg_year": ("registration_yearx", C.double_to_whole(col("registration_yearx"))),
-        "views": ("views", C.double_to_whole(col("views"))),
-        "man_year": ("year_of_manufacturex", C.narrow_to_int(col("year_of_manufacturex"))),
+    staged = df.select(
+        "*",
+        C.quantity_candidate(col("engine_capacityx"), ENGINE_TOKENS).alias("_engine_candidate"),
+        C.quantity_candidate(col("kilometers_runx"), KM_TOKENS).alias("_km_candidate"),
+        C.quantity_candidate(col("price"), PRICE_TOKENS).alias("_price_candidate"),
+        C.timestamp_text(col("posted_on")).alias("_posted_text"),
+    ).select("*", C.timestamp_fields(col("_posted_text")).alias("_posted_fields"))
+    parsed = {
+        "engine_capacity": C.from_candidate(col("engine_capacityx"), col("_engine_candidate")),
+        "km_run": C.from_candidate(col("kilometers_runx"), col("_km_candidate")),
+        "posted_on": C.timestamp_from_fields(col("posted_on"), col("_posted_fields")),
+        "price": C.from_candidate(col("price"), col("_price_candidate")),
+        "reg_year": C.double_to_whole(col("registration_yearx")),
+        "views": C.double_to_whole(col("views")),
+        "man_year": C.narrow_to_int(col("year_of_manufacturex")),
     }
+    return staged, parsed
 
 
 def conform_raw(df: DataFrame) -> DataFrame:
@@ -141,18 +169,16 @@ def blank_to_null(df: DataFrame) -> DataFrame:
     return df.select(ROW_ID, *[C.blank_to_null(F.col(c)).alias(c) for c in cols])
 
 
-def clean_columns(on_error: str = "raise") -> list[Column]:
-    """The clean model as a list of column expressions over staging rows."""
+def clean_columns(parsed: dict[str, C.Parsed], on_error: str = "raise") -> list[Column]:
+    """The clean model as column expressions over :func:`with_parsed` rows."""
     C.check_on_error(on_error)
-    parsed = _parsers()
     renamed = dict((dst, F.col(src).cast("string")) for src, dst in TEXT_RENAMES)
     out: list[Column] = []
     for name in CLEAN_COLUMNS:
         if name == "area":
             expr = C.keep_first_segment(F.col("area"))
         elif name in parsed:
-            raw_name, p = parsed[name]
-            expr = C.resolve(p, on_error, name, F.col(raw_name))
+            expr = C.resolve(parsed[name], on_error, name, F.col(TYPED_SOURCES[name]))
         elif name in LINEAGE_COLUMNS:
             expr = F.col(name)
         else:
@@ -163,20 +189,24 @@ def clean_columns(on_error: str = "raise") -> list[Column]:
 
 def clean_listings(staging: DataFrame, on_error: str = "raise") -> DataFrame:
     """Clean model: rename, blank handling and the eight cleansing rules in
-    one projection, lineage passed through.  No row is dropped or added."""
-    return conform_raw(staging).select(*clean_columns(on_error))
+    one pass, lineage passed through.  No row is dropped or added."""
+    C.check_on_error(on_error)
+    staged, parsed = with_parsed(conform_raw(staging))
+    return staged.select(*clean_columns(parsed, on_error))
 
 
 def parse_report(raw: DataFrame, clean_name: str, value_name: str | None = None, keep_input: bool = True) -> DataFrame:
     """One typed rule applied to every row: the raw value (``keep_input``),
     the typed value (named ``value_name``, default the clean name) and the
     ``unparseable`` flag (true only for a non-blank value that fails)."""
-    raw_name, p = _parsers()[clean_name]
+    raw_name = TYPED_SOURCES[clean_name]
+    staged, parsed = with_parsed(raw)
+    p = parsed[clean_name]
     cols = [F.col(ROW_ID)]
     if keep_input:
         cols.append(F.col(raw_name))
     cols += [p.value.alias(value_name or clean_name), p.bad.alias("unparseable")]
-    return raw.select(*cols)
+    return staged.select(*cols)
 
 
 def quarantine_values(raw: DataFrame) -> DataFrame:
@@ -186,22 +216,22 @@ def quarantine_values(raw: DataFrame) -> DataFrame:
     Built as one projection to an array of candidate entries and an
     ``inline``, so the table is scanned once whatever the number of rules.
     """
+    staged, parsed = with_parsed(raw)
     entries = []
-    for raw_name, p in _parsers().values():
+    for clean_name, p in parsed.items():
+        raw_name = TYPED_SOURCES[clean_name]
         c = F.col(raw_name)
-        if raw_name in ("registration_yearx", "views"):
-            text = C.double_text(c)
-        else:
-            text = c.cast("string")
+        text = C.double_text(c) if raw_name in ("registration_yearx", "views") else c.cast("string")
         entries.append(F.when(p.bad, F.struct(F.lit(raw_name).alias("column_name"), text.alias("raw_value"))))
     bad_list = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return raw.select(LOAD_ID, ROW_ID, F.inline(bad_list))
+    return staged.select(LOAD_ID, ROW_ID, F.inline(bad_list))
 
 
-def unparseable_flag() -> Column:
-    """True when any typed rule fails on the row."""
-    flags = [p.bad for _, p in _parsers().values()]
+def with_unparseable_flag(raw: DataFrame, name: str = "_unparseable") -> DataFrame:
+    """``raw`` plus a flag that is true when any typed rule fails on the row."""
+    staged, parsed = with_parsed(raw)
+    flags = [p.bad for p in parsed.values()]
     out = flags[0]
     for f in flags[1:]:
         out = out | f
-    return out
+    return staged.select(*raw.columns, out.alias(name))
