@@ -320,3 +320,11 @@ def stamp_lineage(spark: SparkSession, folder: str) -> DataFrame:
     from motorlake.sources.raw_store import stamp_lineage as stamp
 
     return stamp(_raw(spark, folder).select(*L.BUSINESS_COLUMNS), "load-restamp")
+
+
+def time_on_market(spark: SparkSession, folder: str) -> DataFrame:
+    return H.time_on_market(_clean(spark, folder))
+
+
+def price_drop_rate_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    return H.price_drop_rate_by_brand(_clean(spark, folder))

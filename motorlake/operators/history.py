@@ -171,3 +171,56 @@ def views_leaderboard(clean: DataFrame, k: int = 20) -> DataFrame:
     ranked = top.join(F.broadcast(latest), "url", "left")
     w = Window.orderBy(F.col("max_views").desc(), F.col("url").asc())
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "url", F.col("max_views").cast("int"), "brand", "model")
+
+
+def time_on_market(clean: DataFrame) -> DataFrame:
+    """Per ad: first posting time, last load that carried it, days between
+    them (rounded down), loads seen, price versions and the current price.
+
+    One aggregation per ad plus the per-ad price history aggregated again;
+    both are keyed by url, so the join is of two per-ad tables.
+    """
+    n = F.col(LOAD_ID).try_cast("decimal(38,6)")
+    per_ad = (
+        clean.where(F.col("url").isNotNull())
+        .groupBy("url")
+        .agg(
+            F.min("posted_on").alias("first_posted_on"),
+            F.max(F.struct(n.alias("n"), F.col(LOAD_ID).alias("id"))).alias("_last"),
+            F.count_distinct(LOAD_ID).alias("loads"),
+        )
+    )
+    history = ad_price_history(clean)
+    versions = history.groupBy("url").agg(
+        F.count(F.lit(1)).alias("price_versions"),
+        F.max(F.when(F.col("is_current"), F.col("price"))).alias("current_price"),
+    )
+    last_time = F.timestamp_seconds(F.floor(F.col("_last.n")).cast("bigint"))
+    days = F.floor((F.unix_micros(last_time) - F.unix_micros(F.col("first_posted_on"))) / (86_400 * 1_000_000))
+    return per_ad.join(versions, "url", "left").select(
+        "url",
+        "first_posted_on",
+        F.col("_last.id").alias("last_load"),
+        days.cast("int").alias("days_on_market"),
+        F.col("loads").cast("bigint"),
+        F.coalesce(F.col("price_versions"), F.lit(0)).cast("bigint").alias("price_versions"),
+        F.col("current_price").cast("int"),
+    )
+
+
+def price_drop_rate_by_brand(clean: DataFrame) -> DataFrame:
+    """Per brand of each ad's latest row: ads, ads with at least one price
+    drop between loads, their share, and the mean drop as a fraction of the
+    previous price over all drops."""
+    latest = latest_listing_per_ad(clean).select("url", "brand")
+    drops = price_drops(clean).groupBy("url").agg(
+        F.count(F.lit(1)).alias("_drops"),
+        F.sum((F.col("previous_price") - F.col("price")) / F.col("previous_price")).alias("_frac_sum"),
+    )
+    per_ad = latest.join(drops, "url", "left")
+    return per_ad.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("ads"),
+        F.count("_drops").alias("ads_with_drop"),
+        (F.count("_drops") / F.count(F.lit(1))).cast("double").alias("drop_share"),
+        (F.sum("_frac_sum") / F.sum("_drops")).cast("double").alias("avg_drop_fraction"),
+    )

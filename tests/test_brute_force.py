@@ -205,3 +205,58 @@ def test_stamp_lineage(spark, folder):
     assert got == expected
     again = {r["_row_id"] for r in jobs.stamp_lineage(spark, folder).collect()}
     assert not again & {r["_row_id"] for r in rows}
+
+
+def test_time_on_market(spark, folder):
+    clean = _clean_pd(folder)
+    clean = clean[clean["url"].notna()]
+    got = {r.url: r for r in jobs.time_on_market(spark, folder).collect()}
+    assert len(got) == clean["url"].nunique()
+    clean["n"] = clean["_load_id"].astype(float)
+    for url, g in clean.groupby("url"):
+        r = got[url]
+        last = g.loc[g["n"].idxmax(), "_load_id"]
+        assert r.last_load == last and r.loads == g["_load_id"].nunique()
+        first = g["posted_on"].min()
+        if pd.isna(first):
+            assert r.first_posted_on is None and r.days_on_market is None
+        else:
+            load_time = pd.Timestamp(int(float(last)), unit="s")
+            assert r.days_on_market == (load_time - first) // pd.Timedelta(days=1)
+        priced = g[g["price"].notna()].groupby("_load_id").agg(p=("price", "max"), n=("n", "first")).sort_values("n")
+        prices = priced["p"].astype("float64")
+        versions = int((prices != prices.shift()).sum()) if len(priced) else 0
+        assert r.price_versions == versions
+        assert r.current_price == (int(priced["p"].iloc[-1]) if len(priced) else None)
+
+
+def test_price_drop_rate_by_brand(spark, folder):
+    clean = _clean_pd(folder)
+    clean = clean[clean["url"].notna()].copy()
+    clean["n"] = clean["_load_id"].astype(float)
+    latest = clean.sort_values(["url", "n", "_row_id"], ascending=[True, False, True]).groupby("url").head(1)
+    brand_of = dict(zip(latest["url"], latest["brand"].map(_key)))
+    priced = clean[clean["price"].notna()].groupby(["url", "_load_id"]).agg(p=("price", "max"), n=("n", "first"))
+    drops = {}
+    for url, g in priced.reset_index().sort_values(["url", "n"]).groupby("url"):
+        prev = g["p"].shift()
+        fr = ((prev - g["p"]) / prev)[g["p"] < prev]
+        if len(fr):
+            drops[url] = list(fr)
+    expected = {}
+    for url, brand in brand_of.items():
+        e = expected.setdefault(brand, [0, 0, []])
+        e[0] += 1
+        if url in drops:
+            e[1] += 1
+            e[2].extend(drops[url])
+    got = {_key(r.brand): r for r in jobs.price_drop_rate_by_brand(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for brand, (ads, with_drop, fracs) in expected.items():
+        r = got[brand]
+        assert (r.ads, r.ads_with_drop) == (ads, with_drop)
+        assert abs(r.drop_share - with_drop / ads) < 1e-12
+        if fracs:
+            assert abs(r.avg_drop_fraction - sum(fracs) / len(fracs)) < 1e-9
+        else:
+            assert r.avg_drop_fraction is None
