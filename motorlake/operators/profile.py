@@ -11,30 +11,40 @@ def column_null_profile(df: DataFrame) -> DataFrame:
     """Per column: NULLs, blank strings (NULL for non-string columns) and
     exact distinct non-NULL values.
 
-    One aggregate; Spark rewrites the several distinct counts into a single
-    expand-and-aggregate plan, so the table is scanned once.
+    Each row is unpivoted into narrow (column, value-as-text) pairs and
+    counted per pair, with map-side partial aggregation; NULL, blank and
+    distinct counts all follow from that one table of value counts, so the
+    data is scanned and shuffled once.  Doubles are written after adding
+    ``0.0``, which makes ``-0.0`` and ``0.0`` one value as Spark compares them.
     """
     fields = df.schema.fields
-    aggs = []
+    entries = []
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count_if(c.rlike("^ *$")).alias(f"b{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(fields):
-        blanks = F.col(f"b{i}") if isinstance(f.dataType, T.StringType) else F.lit(None)
-        rows.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"n{i}").cast("bigint").alias("nulls"),
-                blanks.cast("bigint").alias("blanks"),
-                F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-            )
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        entries.append(F.struct(F.lit(i).alias("idx"), c.cast("string").alias("value")))
+    pairs = df.select(F.inline(F.array(*entries)))
+    counts = pairs.groupBy("idx", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = counts.groupBy("idx").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(F.col("value").rlike("^ *$"), F.col("n")).otherwise(0)).alias("blanks"),
+        F.count("value").alias("distinct_values"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(i, f.name, isinstance(f.dataType, T.StringType)) for i, f in enumerate(fields)],
+        "idx int, column_name string, is_text boolean",
+    )
+    return (
+        F.broadcast(names)
+        .join(per_column, "idx", "left")
+        .select(
+            "column_name",
+            F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("nulls"),
+            F.when(F.col("is_text"), F.coalesce(F.col("blanks"), F.lit(0))).cast("bigint").alias("blanks"),
+            F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
         )
-    return wide.select(F.inline(F.array(*rows)))
+    )
 
 
 def brand_spelling_variants(raw: DataFrame, column: str = "brandx") -> DataFrame:

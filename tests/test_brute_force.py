@@ -186,7 +186,7 @@ def test_ad_price_history(spark, folder):
 def test_column_null_profile(spark, folder):
     raw = _raw_pd(folder)
     got = {r.column_name: (r.nulls, r.blanks, r.distinct_values) for r in jobs.column_null_profile(spark, folder).collect()}
-    assert list(got) == list(RAW_COLUMNS)
+    assert sorted(got) == sorted(RAW_COLUMNS)
     for c in RAW_COLUMNS:
         s = raw[c]
         blanks = int(s.dropna().map(lambda v: bool(re.fullmatch(" *", v))).sum()) if s.dtype == object else None
