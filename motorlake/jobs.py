@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorlake.functions.cleansing import keep_first_segment, standardize_whitespace
 from motorlake.operators import checks as K
 from motorlake.operators import enrich as E
 from motorlake.operators import history as H
@@ -18,6 +19,7 @@ from motorlake.operators import listings as L
 from motorlake.operators import loads as LD
 from motorlake.operators import profile as P
 from motorlake.operators import summary as S
+from motorlake.sources.raw_store import stamp_lineage as stamp
 from motorlake.sources.tables import prepare_session, read_raw_listings, read_table
 
 # Reference date and processing time of the derived columns.
@@ -65,8 +67,6 @@ def clean_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_area(spark: SparkSession, folder: str) -> DataFrame:
-    from motorlake.functions.cleansing import keep_first_segment
-
     return _raw(spark, folder).select(L.ROW_ID, "area", keep_first_segment(F.col("area")).alias("area_clean"))
 
 
@@ -139,8 +139,6 @@ def typed_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardize_text(spark: SparkSession, folder: str) -> DataFrame:
-    from motorlake.functions.cleansing import standardize_whitespace
-
     cols = ("area", "body_type", "brand", "condition", "fuel_type", "listing_title", "model", "sold_by",
             "subarea", "transmission", "trim_edition")
     return _clean(spark, folder).select(L.ROW_ID, *[standardize_whitespace(F.col(c)).alias(c) for c in cols])
@@ -317,8 +315,6 @@ def brand_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def stamp_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """The business columns restamped as one new load with fresh row ids."""
-    from motorlake.sources.raw_store import stamp_lineage as stamp
-
     return stamp(_raw(spark, folder).select(*L.BUSINESS_COLUMNS), "load-restamp")
 
 

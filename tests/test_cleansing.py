@@ -175,3 +175,16 @@ def test_standardize_whitespace(spark, value, expected):
 def test_double_text(spark, value, text):
     row = _one(spark, value, "double").select(C.double_text(F.col("v")).alias("r")).first()
     assert row.r == text
+
+
+def test_summarize_grain_and_top(spark):
+    from motorlake.operators.summary import summarize
+
+    rows = [("Toyota", dt.datetime(2024, 3, 5, 10), 100), ("Toyota", dt.datetime(2024, 3, 20), 300),
+            ("Honda", dt.datetime(2024, 4, 1), None), ("Kia", dt.datetime(2024, 3, 9), 50),
+            (None, dt.datetime(2024, 3, 9), 70)]
+    df = spark.createDataFrame(rows, "brand string, posted_on timestamp, price int")
+    out = summarize(df, ["brand"], ("listings", "priced", "avg_price"), grain="month", top=2).collect()
+    assert [(r.brand, r.listings, r.priced, r.avg_price) for r in out] == [("Toyota", 2, 2, 200.0), (None, 1, 1, 70.0)]
+    with pytest.raises(ValueError):
+        summarize(df, ["brand"], ("nope",))
