@@ -45,6 +45,18 @@ def landing_file_stream(spark: SparkSession, landing: str, glob: str = "*.csv",
     )
 
 
+def ingest_batch(files: DataFrame, raw_path: str, stream_name: str, batch_id: int) -> None:
+    """Load one micro-batch of landing files as its own load.  Running it
+    again for the same batch replaces that load, never doubling it."""
+    listed = files.persist()
+    try:
+        if listed.isEmpty():
+            return
+        load_files(files.sparkSession, listed, raw_path, batch_load_id(stream_name, batch_id))
+    finally:
+        listed.unpersist()
+
+
 def start_stream_ingest(
     spark: SparkSession,
     landing: str,
@@ -59,13 +71,7 @@ def start_stream_ingest(
     files = landing_file_stream(spark, landing, max_files=max_files)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        listed = batch.persist()
-        try:
-            if listed.isEmpty():
-                return
-            load_files(batch.sparkSession, listed, raw_path, batch_load_id(stream_name, batch_id))
-        finally:
-            listed.unpersist()
+        ingest_batch(batch, raw_path, stream_name, batch_id)
 
     writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -1,4 +1,5 @@
-"""Cleansing rules on hand-made edge cases, in both error modes."""
+"""Cleansing rules on hand-made edge cases, in both error modes.  All
+listing values here are made up for the test."""
 
 from __future__ import annotations
 

@@ -141,3 +141,39 @@ def test_stream_ingest_equals_batch_load(spark, tmp_path):
     assert rows_of_spark(streamed.select(*business)) == rows_of_spark(read_raw_table(spark, batch_path).select(*business))
     assert {r.brandx for r in rows} == {"Toyota", "Honda", 'Ni"ssan'}
     assert LF.file_glob_scan(spark, landing).count() == 3
+
+
+def test_replayed_batches_replace_their_own_output(spark, sf0001, tmp_path):
+    raw = read_raw_listings(spark, sf0001)
+    ids = [r[0] for r in raw.select("_load_id").distinct().collect()]
+    raw_path, clean_path = str(tmp_path / "raw"), str(tmp_path / "clean")
+    append_load(raw, raw_path)
+    raw_streams.refresh_loads(spark, raw_path, clean_path, ids)
+    raw_streams.refresh_loads(spark, raw_path, clean_path, ids[:1])
+    raw_streams.refresh_loads(spark, raw_path, clean_path, ids[:1])
+    assert rows_of_spark(raw_streams.read_clean_table(spark, clean_path)) == rows_of_spark(L.clean_listings(raw, "null"))
+
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.csv"), "w", newline="") as f:
+        f.write("area,URL\nDhaka,u1\nSylhet,u2\n")
+    files = LF.list_files(spark, landing)
+    target = str(tmp_path / "ingested")
+    ingest.ingest_batch(files, target, "s", 7)
+    ingest.ingest_batch(files, target, "s", 7)
+    ingest.ingest_batch(files, target, "s", 8)
+    counts = {r[0]: r[1] for r in read_raw_table(spark, target).groupBy("_load_id").count().collect()}
+    assert counts == {"s-00000007": 2, "s-00000008": 2}
+
+
+def test_partitioned_jdbc_read(spark):
+    import uuid
+
+    from motorlake.sources import jdbc
+
+    url = f"jdbc:derby:memory:p{uuid.uuid4().hex[:8]};create=true"
+    df = spark.range(1000).selectExpr("id", "cast(id % 7 as string) as k")
+    jdbc.write_table(df, url, "NUMS")
+    back = jdbc.read_table(spark, url, "NUMS", partition_column="ID", lower_bound=0, upper_bound=1000, num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.count() == 1000
