@@ -33,9 +33,12 @@ class Build:
 
 
 def _checked(spark: SparkSession, version: catalog.Version, layer: str) -> Build:
+    """Run the layer's lineage checks on the published version and store the
+    report beside it, so every build leaves a record of its checks."""
     table = spark.read.parquet(version.path)
-    report = K.check_report([(layer, table)])
-    return Build(version, table, report)
+    report_path = version.path + "_checks"
+    K.check_report([(layer, table)]).write.mode("errorifexists").parquet(report_path)
+    return Build(version, table, spark.read.parquet(report_path))
 
 
 def build_staging_layer(raw: DataFrame, root: str, table: str = LISTINGS) -> Build:
