@@ -30,6 +30,7 @@ class Build:
     version: catalog.Version
     table: DataFrame
     report: DataFrame
+    quarantine: DataFrame | None = None
 
 
 def _checked(spark: SparkSession, version: catalog.Version, layer: str) -> Build:
@@ -48,11 +49,36 @@ def build_staging_layer(raw: DataFrame, root: str, table: str = LISTINGS) -> Bui
 
 
 def build_clean_layer(staging: DataFrame, root: str, on_error: str = "raise", table: str = LISTINGS) -> Build:
-    """Publish the clean model of ``staging`` and report its checks.  Under
-    ``on_error='raise'`` an unparseable value fails the write and the
-    previously published table stays as it was."""
-    version = catalog.materialize_table(L.clean_listings(staging, on_error), root, CLEAN, table)
-    return _checked(staging.sparkSession, version, "clean")
+    """Publish the clean model of ``staging`` and report its checks.
+
+    Under ``on_error='raise'`` an unparseable value fails the write and the
+    previously published table stays as it was.  Under ``'null'`` the
+    unparseable values are written to a quarantine side table next to the
+    published version before it is exposed.
+    """
+    spark = staging.sparkSession
+    version = catalog.write_version(L.clean_listings(staging, on_error), root, CLEAN, table)
+    quarantine = None
+    if on_error == "null":
+        side = version.path + "_quarantine"
+        L.quarantine_values(staging).write.mode("errorifexists").parquet(side)
+        quarantine = spark.read.parquet(side)
+    catalog.expose(spark, version)
+    build = _checked(spark, version, "clean")
+    build.quarantine = quarantine
+    return build
+
+
+ENRICHED = "marts"
+
+
+def build_enriched_layer(
+    clean: DataFrame, root: str, as_of: dt.date | str, run_at: dt.datetime | str, table: str = LISTINGS
+) -> Build:
+    """Publish the clean listings with all derived columns as their own
+    table, separate from the clean table, and report its checks."""
+    version = catalog.materialize_table(E.enrich_listings(clean, as_of, run_at), root, ENRICHED, table)
+    return _checked(clean.sparkSession, version, "enriched")
 
 
 def refresh_all_layers(
