@@ -12,6 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.operators.listings import CLEAN_COLUMNS, LOAD_ID, ROW_ID
+from motorlake.operators.sequences import ordered_neighbours
+
+# Largest number of loads per ad handled by a window over the ad; beyond it
+# the ordered sequence is computed by a range-partitioned scan instead.
+MAX_WINDOW_GROUP = 100_000
+SEQUENCE_METHODS = ("auto", "window", "scan")
 
 
 def load_order(load_id: Column) -> Column:
@@ -69,29 +75,70 @@ def _by_load(partition: str = "url") -> Window:
     return Window.partitionBy(partition).orderBy(F.col("_order").asc(), F.col(LOAD_ID).asc())
 
 
-def price_drops(clean: DataFrame) -> DataFrame:
+def _use_scan(points: DataFrame, sequence: str) -> bool:
+    """Whether per-ad sequences need the partition-splitting scan: when asked
+    to, or when some ad has more than ``MAX_WINDOW_GROUP`` loads (one small
+    aggregate over the per-(ad, load) points decides)."""
+    if sequence not in SEQUENCE_METHODS:
+        raise ValueError(f"sequence must be one of {SEQUENCE_METHODS}")
+    if sequence != "auto":
+        return sequence == "scan"
+    largest = points.groupBy("url").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return (largest or 0) > MAX_WINDOW_GROUP
+
+
+def price_drops(clean: DataFrame, sequence: str = "auto") -> DataFrame:
     """Per url and load, a price below the previous priced load's price."""
     prices = load_prices(clean)
-    w = _by_load()
-    with_prev = prices.select(
-        "url",
-        LOAD_ID,
-        F.lag(LOAD_ID).over(w).alias("previous_load"),
-        F.lag("price").over(w).alias("previous_price"),
-        "price",
-    )
+    if _use_scan(prices, sequence):
+        nb = ordered_neighbours(prices, "url", ["_order", LOAD_ID], [LOAD_ID, "price"])
+        with_prev = nb.select(
+            "url",
+            LOAD_ID,
+            F.col("prev__load_id").alias("previous_load"),
+            F.col("prev_price").alias("previous_price"),
+            "price",
+        )
+    else:
+        w = _by_load()
+        with_prev = prices.select(
+            "url",
+            LOAD_ID,
+            F.lag(LOAD_ID).over(w).alias("previous_load"),
+            F.lag("price").over(w).alias("previous_price"),
+            "price",
+        )
     return with_prev.where(F.col("price") < F.col("previous_price"))
 
 
 HISTORY_COLUMNS = ("url", "valid_from_load", "valid_to_load", "price", "is_current")
 
 
-def _versions(points: DataFrame) -> DataFrame:
+def _versions(points: DataFrame, sequence: str = "auto") -> DataFrame:
     """Runs of successive loads with equal price, one row per run.
 
-    ``points`` has ``url, _load_id, _order, price``; gaps-and-islands with a
-    lag and a running sum of change flags.
+    ``points`` has ``url, _load_id, _order, price``.  With a window: a lag
+    and a running sum of change flags.  With the scan: a run starts where
+    the price differs from the previous load's and ends where it differs
+    from the next one's; starts and ends alternate along an ad, so each end
+    is paired with the start just before it by a second scan.
     """
+    if _use_scan(points, sequence):
+        nb = ordered_neighbours(points, "url", ["_order", LOAD_ID], ["price"])
+        starts = nb.where(~F.col("_has_prev") | (F.col("prev_price") != F.col("price"))).select(
+            "url", "_order", LOAD_ID, F.lit(0).alias("kind"), "price", F.lit(False).alias("is_current")
+        )
+        ends = nb.where(~F.col("_has_next") | (F.col("next_price") != F.col("price"))).select(
+            "url", "_order", LOAD_ID, F.lit(1).alias("kind"), "price", (~F.col("_has_next")).alias("is_current")
+        )
+        paired = ordered_neighbours(starts.unionByName(ends), "url", ["_order", LOAD_ID, "kind"], [LOAD_ID, "price", "is_current"])
+        return paired.where(F.col("kind") == 1).select(
+            "url",
+            F.col("prev__load_id").alias("valid_from_load"),
+            F.col(LOAD_ID).alias("valid_to_load"),
+            "price",
+            "is_current",
+        )
     w = _by_load()
     flagged = points.withColumn(
         "_new", F.when(F.lag("price").over(w).eqNullSafe(F.col("price")), 0).otherwise(1)
@@ -112,12 +159,12 @@ def _versions(points: DataFrame) -> DataFrame:
     )
 
 
-def ad_price_history(clean: DataFrame) -> DataFrame:
+def ad_price_history(clean: DataFrame, sequence: str = "auto") -> DataFrame:
     """Versioned price history of every ad, built from all loads at once."""
-    return merge_price_history(None, clean)
+    return merge_price_history(None, clean, sequence)
 
 
-def merge_price_history(history: DataFrame | None, clean: DataFrame) -> DataFrame:
+def merge_price_history(history: DataFrame | None, clean: DataFrame, sequence: str = "auto") -> DataFrame:
     """Merge the loads in ``clean`` into an existing price ``history``.
 
     Closed versions are kept as they are.  Each ad's current version is
@@ -128,7 +175,7 @@ def merge_price_history(history: DataFrame | None, clean: DataFrame) -> DataFram
     """
     points = load_prices(clean).select("url", LOAD_ID, "_order", "price")
     if history is None:
-        return _versions(points)
+        return _versions(points, sequence)
     closed = history.where(~F.col("is_current"))
     current = history.where(F.col("is_current"))
     seeds = current.select(
@@ -138,7 +185,7 @@ def merge_price_history(history: DataFrame | None, clean: DataFrame) -> DataFram
         "price",
         F.col("valid_from_load").alias("_from"),
     )
-    merged = _versions(points.withColumn("_from", F.lit(None).cast("string")).unionByName(seeds).drop("_from"))
+    merged = _versions(points.withColumn("_from", F.lit(None).cast("string")).unionByName(seeds).drop("_from"), sequence)
     # A run starting at the seed load keeps its original start.
     starts = seeds.select("url", F.col(LOAD_ID).alias("_seed_load"), "_from")
     fixed = merged.join(starts, (merged["url"] == starts["url"]) & (merged["valid_from_load"] == starts["_seed_load"]), "left")

@@ -1,0 +1,136 @@
+"""Previous and next rows within ordered groups, without holding a group in
+one task.
+
+:func:`ordered_neighbours` gives each row the values of the row before and
+after it among rows with the same key, in a given order.  Rows are
+range-partitioned on (key, order) and sorted within partitions, so a key
+with very many rows is split across partitions like any other range.  Each
+partition is then scanned in order; the only cross-partition information is
+the first and last row of every partition (one small row each), collected
+once and handed to the scan to fix up rows at partition edges.
+
+The partitioned rows are checkpointed to the session's checkpoint folder
+first, so the summary pass and the scan see exactly the same partitions and
+the work survives the loss of executors.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+PREV = "prev_"
+NEXT = "next_"
+
+
+def _require_checkpoint_dir(df: DataFrame) -> None:
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        raise ValueError("ordered_neighbours needs a checkpoint folder: set spark.checkpoint.dir")
+
+
+def _edges(summary_rows, n: int, fields: Sequence[str]) -> tuple[dict, dict]:
+    """For each partition, the last row of the nearest non-empty partition
+    before it and the first row of the nearest non-empty one after it."""
+    heads = {r["_pid"]: tuple(r["head"][f] for f in fields) for r in summary_rows}
+    tails = {r["_pid"]: tuple(r["tail"][f] for f in fields) for r in summary_rows}
+    before, after = {}, {}
+    last = None
+    for p in range(n):
+        before[p] = last
+        if p in tails:
+            last = tails[p]
+    first = None
+    for p in reversed(range(n)):
+        after[p] = first
+        if p in heads:
+            first = heads[p]
+    return before, after
+
+
+def _scanner(fields: Sequence[str], key_pos: int, carried: Sequence[str], before: dict, after: dict):
+    """The per-partition scan, built so that it travels by value."""
+    out_names = list(fields) + [PREV + c for c in carried] + [NEXT + c for c in carried] + ["_has_prev", "_has_next"]
+    carried_pos = [list(fields).index(c) for c in carried]
+
+    def neighbours(frame: pd.DataFrame, prev_row, next_row) -> pd.DataFrame:
+        keys = frame[fields[key_pos]].tolist()
+        n = len(keys)
+        before_keys = [prev_row[key_pos] if prev_row is not None else None] + keys[:-1]
+        after_keys = keys[1:] + [next_row[key_pos] if next_row is not None else None]
+        has_prev = [b is not None and b == k for b, k in zip(before_keys, keys)]
+        has_next = [a is not None and a == k for a, k in zip(after_keys, keys)]
+        if prev_row is None and n:
+            has_prev[0] = False
+        if next_row is None and n:
+            has_next[-1] = False
+        out = {f: frame[f].tolist() for f in fields}
+        for c, pos in zip(carried, carried_pos):
+            vals = out[c]
+            before_vals = [prev_row[pos] if prev_row is not None else None] + vals[:-1]
+            after_vals = vals[1:] + [next_row[pos] if next_row is not None else None]
+            out[PREV + c] = [v if h else None for v, h in zip(before_vals, has_prev)]
+            out[NEXT + c] = [v if h else None for v, h in zip(after_vals, has_next)]
+        out["_has_prev"] = has_prev
+        out["_has_next"] = has_next
+        return pd.DataFrame({name: out[name] for name in out_names})
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        prev_row = None
+        pid = None
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            if pid is None:
+                pid = int(batch["_pid"].iloc[0])
+                prev_row = before.get(pid)
+            frame = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            frame = frame.reset_index(drop=True)
+            body, held = frame.iloc[:-1], frame.iloc[-1:]
+            if len(body):
+                next_row = tuple(held.iloc[0][f] for f in fields)
+                yield neighbours(body, prev_row, next_row)
+                prev_row = tuple(body.iloc[-1][f] for f in fields)
+        if held is not None and len(held):
+            yield neighbours(held.reset_index(drop=True), prev_row, after.get(pid))
+
+    return scan
+
+
+def ordered_neighbours(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    carried: Sequence[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """``rows`` (key, order and carried columns) with ``prev_<c>`` and
+    ``next_<c>`` for each carried column and ``_has_prev`` / ``_has_next``
+    flags.  Rows are unique per (key, order)."""
+    _require_checkpoint_dir(rows)
+    spark = rows.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fields = [key, *order, *[c for c in carried if c not in order and c != key]]
+    ranged = (
+        rows.select(*fields)
+        .repartitionByRange(n, key, *order)
+        .sortWithinPartitions(key, *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    row = F.struct(*[F.col(f) for f in fields])
+    position = F.struct(*[F.col(c) for c in (key, *order)])
+    summary = ranged.groupBy("_pid").agg(F.min_by(row, position).alias("head"), F.max_by(row, position).alias("tail"))
+    before, after = _edges(summary.collect(), n, fields)
+    types = {f.name: f.dataType for f in ranged.schema.fields}
+    schema = T.StructType(
+        [T.StructField(f, types[f]) for f in fields]
+        + [T.StructField(PREV + c, types[c]) for c in carried]
+        + [T.StructField(NEXT + c, types[c]) for c in carried]
+        + [T.StructField("_has_prev", T.BooleanType()), T.StructField("_has_next", T.BooleanType())]
+    )
+    return ranged.mapInPandas(_scanner(fields, 0, list(carried), before, after), schema)

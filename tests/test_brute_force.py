@@ -260,3 +260,13 @@ def test_price_drop_rate_by_brand(spark, folder):
             assert abs(r.avg_drop_fraction - sum(fracs) / len(fracs)) < 1e-9
         else:
             assert r.avg_drop_fraction is None
+
+
+def test_sequence_scan_equals_window(spark, folder):
+    from motorlake.operators import history as H
+
+    clean = jobs.clean_listings(spark, folder)
+    assert rows_of_spark(H.price_drops(clean, sequence="scan")) == rows_of_spark(H.price_drops(clean, sequence="window"))
+    assert rows_of_spark(H.ad_price_history(clean, sequence="scan")) == rows_of_spark(
+        H.ad_price_history(clean, sequence="window")
+    )

@@ -1,0 +1,38 @@
+"""The partition-splitting neighbour scan equals window lag and lead, also
+for a key holding most of the rows (made-up ad keys and prices)."""
+
+from __future__ import annotations
+
+import random
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from motorlake.operators.sequences import ordered_neighbours
+
+
+def test_neighbours_match_window_with_hot_key(spark):
+    rng = random.Random(7)
+    rows = []
+    for k in range(40):
+        n = 800 if k == 3 else rng.randint(1, 5)
+        for i in range(n):
+            rows.append((f"ad{k}", i * 10 + rng.randint(0, 5), rng.randint(1, 3)))
+    df = spark.createDataFrame(rows, "url string, o int, price int")
+    got = ordered_neighbours(df, "url", ["o"], ["o", "price"], partitions=8)
+    parts = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(parts) < 0.3 * len(rows)
+    w = Window.partitionBy("url").orderBy("o")
+    want = df.select(
+        "url", "o", "price",
+        F.lag("o").over(w), F.lag("price").over(w), F.lead("o").over(w), F.lead("price").over(w),
+    )
+    cols = ["url", "o", "price", "prev_o", "prev_price", "next_o", "next_price"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_neighbours_with_empty_partitions(spark):
+    df = spark.createDataFrame([("a", 1, 5), ("a", 2, 6), ("b", 1, 7)], "url string, o int, price int")
+    got = ordered_neighbours(df, "url", ["o"], ["price"], partitions=16)
+    rows = {(r.url, r.o): (r.prev_price, r.next_price) for r in got.collect()}
+    assert rows == {("a", 1): (None, 6), ("a", 2): (5, None), ("b", 1): (None, None)}
