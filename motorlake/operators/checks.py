@@ -201,26 +201,36 @@ def load_rules(rules: DataFrame, layer: str | None = None, enabled_only: bool =
 def rule_report(tables: dict[str, DataFrame], rules: DataFrame, enabled_only: bool = False, layers: Sequence[str] | None = None) -> DataFrame:
     """Evaluate declared rules, each against the table of its layer.
 
-    Output: ``rule_id, table_layer, column_name, check_name, enabled,
-    failures, status`` with status 'pass', 'fail' (enabled) or 'warn'.
+    Layers that share one table are evaluated together, and rules that
+    declare the same check on the same table are computed once.  Output:
+    ``rule_id, table_layer, column_name, check_name, enabled, failures,
+    status`` with status 'pass', 'fail' (enabled) or 'warn'.
     """
     declared = load_rules(rules, enabled_only=enabled_only)
     if layers is not None:
         declared = [r for r in declared if r["table_layer"] in layers]
-    parts = []
-    for layer, df in tables.items():
-        mine = [r for r in declared if r["table_layer"] == layer]
-        if not mine:
-            continue
-        checks = [Check(r["column_name"], r["check_name"], r["min_value"], r["max_value"], r["rule_id"]) for r in mine]
-        evaluated = evaluate(df, checks)
-        ids = df.sparkSession.createDataFrame([(i, c.key) for i, c in enumerate(checks)], "idx int, rule_id bigint")
-        parts.append(F.broadcast(ids).join(evaluated, "idx").drop("idx"))
     missing = {r["table_layer"] for r in declared} - set(tables)
     if missing:
         raise ValueError(f"no table given for rule layers {sorted(missing)}")
+    spark = rules.sparkSession
+    by_table: dict[int, tuple[DataFrame, list[dict]]] = {}
+    for r in declared:
+        df = tables[r["table_layer"]]
+        by_table.setdefault(id(df), (df, []))[1].append(r)
+    parts = []
+    for df, mine in by_table.values():
+        distinct: dict[tuple, int] = {}
+        for r in mine:
+            distinct.setdefault((r["column_name"], r["check_name"], r["min_value"], r["max_value"]), len(distinct))
+        checks = [Check(c, n, lo, hi) for (c, n, lo, hi) in distinct]
+        evaluated = evaluate(df, checks)
+        ids = spark.createDataFrame(
+            [(distinct[(r["column_name"], r["check_name"], r["min_value"], r["max_value"])], r["rule_id"]) for r in mine],
+            "idx int, rule_id bigint",
+        )
+        parts.append(F.broadcast(ids).join(evaluated, "idx").drop("idx"))
     if not parts:
-        return rules.sparkSession.createDataFrame(
+        return spark.createDataFrame(
             [], "rule_id bigint, table_layer string, column_name string, check_name string, enabled boolean, failures bigint, status string"
         )
     counts = parts[0]
