@@ -85,3 +85,19 @@ def test_append_twice_doubles_and_retry_keeps(spark, sf0001, scratch):
     assert counts == {"load-a": n, "load-b": n}
     assert stored.select("_row_id").distinct().count() == 2 * n
     assert stored.where(F.col("_load_id") == "load-a").schema == stored.schema
+
+
+def test_append_and_scan_match_reference_sql(spark, sf0001, scratch):
+    from motorlake.operators.reference_sql import reference_sql
+    from motorlake.sources.raw_store import stamp_lineage
+    from tests.compare import assert_same, duck
+
+    raw = read_raw_listings(spark, sf0001)
+    path = f"{scratch}/raw"
+    for load_id in ("load-a", "load-b", "load-a"):
+        append_load(stamp_lineage(raw.select(*L.BUSINESS_COLUMNS), load_id), path)
+    counts = read_raw_table(spark, path).groupBy("_load_id").agg(F.count(F.lit(1)).alias("rows"))
+    assert_same(counts, duck(sf0001), reference_sql("append_load"))
+    name = f"scan_{uuid.uuid4().hex[:8]}"
+    read_table(spark, sf0001, "vehicle_ads_raw").createOrReplaceTempView(name)
+    assert_same(catalog.table_scan(spark, name), duck(sf0001), reference_sql("table_scan"))

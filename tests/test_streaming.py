@@ -16,7 +16,8 @@ from motorlake.sources.loader import load_landing_folder
 from motorlake.sources.raw_store import append_load, read_raw_table
 from motorlake.sources.tables import read_raw_listings
 from motorlake.streaming import ingest, raw_streams
-from tests.compare import rows_of_spark
+from motorlake.operators.reference_sql import reference_sql
+from tests.compare import assert_same, duck, rows_of_spark
 
 
 def _feed(spark, folder, work, start):
@@ -63,6 +64,7 @@ def test_stream_listing_counts_equal_batch(spark, sf0001, work):
         F.sum(F.col("price").cast("bigint")).alias("total_price"),
     )
     assert rows_of_spark(raw_streams.read_listing_counts(spark, f"{work}/out")) == rows_of_spark(batch)
+    assert_same(raw_streams.read_listing_counts(spark, f"{work}/out"), duck(sf0001), reference_sql("stream_listing_counts"))
 
 
 def test_stream_check_report_equals_batch(spark, sf0001, work):
@@ -99,6 +101,7 @@ def test_stream_daily_counts_follow_watermark_rule(spark, sf0001, work):
             watermark = latest if watermark is None else max(watermark, latest)
     got = Counter({(r.day.isoformat(), r.brand): r.listings for r in raw_streams.read_daily_posted_counts(spark, f"{work}/daily").collect()})
     assert got == expected
+    assert_same(raw_streams.read_daily_posted_counts(spark, f"{work}/daily"), duck(sf0001), reference_sql("stream_daily_posted_counts"))
 
 
 def test_stream_ingest_equals_batch_load(spark, tmp_path):
