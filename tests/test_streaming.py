@@ -77,6 +77,7 @@ def test_stream_check_report_equals_batch(spark, sf0001, work):
     assert rows_of_spark(raw_streams.read_quality_report(spark, f"{work}/rep")) == rows_of_spark(
         raw_streams.load_quality(raw)
     )
+    assert_same(raw_streams.read_quality_report(spark, f"{work}/rep"), duck(sf0001), reference_sql("stream_check_report"))
 
 
 def test_stream_daily_counts_follow_watermark_rule(spark, sf0001, work):
