@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorlake.llm.licenses import scan_licenses
 from motorlake.llm.line_dedup import remove_repeated_lines
+from motorlake.llm.mixture_packing import pack_mixture
+from motorlake.llm.personal_data import scan_personal_data
 from motorlake.llm.repetition import score_repetition
 from motorlake.llm.simhash import near_duplicates
+from motorlake.llm.token_matrix import pack_token_matrix
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +31,23 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the smallest document id in its group of near copies."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices in every document, with their labels."""
+    return scan_licenses(_table(spark, folder, "documents"))
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Mail and network addresses, card, phone and account numbers in every document."""
+    return scan_personal_data(_table(spark, folder, "documents"))
+
+
+def mixture_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens packed into training sequences that mix the sources evenly."""
+    return pack_mixture(_table(spark, folder, "documents"))
+
+
+def token_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids in rows of 2048, with piece boundaries and positions."""
+    return pack_token_matrix(_table(spark, folder, "documents"))
