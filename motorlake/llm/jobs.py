@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorlake.llm.contamination import measure_contamination
 from motorlake.llm.licenses import scan_licenses
 from motorlake.llm.line_dedup import remove_repeated_lines
 from motorlake.llm.mixture_packing import pack_mixture
@@ -51,3 +52,8 @@ def mixture_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids in rows of 2048, with piece boundaries and positions."""
     return pack_token_matrix(_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items."""
+    return measure_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
