@@ -162,7 +162,8 @@ def measure_contamination(
     empty texts have no words and are clean; equal rows get equal results.
     """
     docs = docs.select(F.col(f"`{id_column}`"), F.col(f"`{text_column}`"))
-    found = find_phrases(docs, benchmark, window, id_column, text_column, item_column)
+    # Both the words and the items are counted from the matches: keep them rather than search twice.
+    found = find_phrases(docs, benchmark, window, id_column, text_column, item_column).checkpoint()
     spans = found.where("exact").groupBy("_doc", "_text_hash", "first_word").agg(F.max("last_word").alias("last_word"))
     so_far = Window.partitionBy("_doc", "_text_hash").orderBy("first_word").rowsBetween(Window.unboundedPreceding, -1)
     new = F.col("last_word") - F.greatest(F.col("first_word") - 1, F.coalesce(F.max("last_word").over(so_far), F.lit(-1)))
