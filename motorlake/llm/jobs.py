@@ -10,6 +10,7 @@ from motorlake.llm.licenses import scan_licenses
 from motorlake.llm.line_dedup import remove_repeated_lines
 from motorlake.llm.mixture_packing import pack_mixture
 from motorlake.llm.personal_data import scan_personal_data
+from motorlake.llm.quality_model import score_quality
 from motorlake.llm.repetition import score_repetition
 from motorlake.llm.simhash import near_duplicates
 from motorlake.llm.token_matrix import pack_token_matrix
@@ -57,3 +58,8 @@ def token_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in passages of benchmark items."""
     return measure_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score from a model of the labelled ones."""
+    return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
