@@ -33,10 +33,10 @@ _TS_SEP = r"[-/.: ]+"
 DAY_FIRST_PATTERN = (
     r"^([0-9]{1,2})" + _TS_SEP + r"([0-9]{1,2})" + _TS_SEP + r"([0-9]{4})"
     r"(?:" + _TS_SEP + r"([0-9]{1,2})" + _TS_SEP + r"([0-9]{1,2})"
-    r"(?:" + _TS_SEP + r"([0-9]{1,2}))?)?$"
+    r"(?:" + _TS_SEP + r"([0-9]{1,2}))?)?\z"
 )
 # Optional spaces, optional sign, ASCII digits, optional spaces.
-WHOLE_NUMBER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+WHOLE_NUMBER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 @dataclass(frozen=True)
@@ -159,19 +159,17 @@ def resolve(parsed: Parsed, on_error: str, label: str, raw: Column) -> Column:
 
 def double_text(c: Column) -> Column:
     """A double as its shortest round-trip decimal text, without exponent
-    below 1e16 (``2015.5``, ``12345678.5``, ``3000000000.0``)."""
+    below 1e16 (``2015.5``, ``0.0005``, ``12345678.5``, ``3000000000.0``)."""
     s = c.cast("string")
-    mantissa = F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]+)E([0-9]+)$", 0)
-    sign = F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]+)E([0-9]+)$", 1)
-    lead = F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]+)E([0-9]+)$", 2)
-    frac = F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]+)E([0-9]+)$", 3)
-    exp = F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]+)E([0-9]+)$", 4).try_cast("int")
+    form = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z"
+    sign, lead, frac = (F.regexp_extract(s, form, i) for i in (1, 2, 3))
+    exp = F.regexp_extract(s, form, 4).try_cast("int")
     frac = F.when(frac == "0", F.lit("")).otherwise(frac)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), lead, frac)
     padded = F.rpad(frac, F.greatest(exp, F.length(frac)), "0")
-    int_part = F.concat(lead, F.substring(padded, 1, exp))
     rest = F.substring(padded, exp + 1, F.length(padded))
-    expanded = F.concat(sign, int_part, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
-    return F.when((mantissa != "") & (exp < 16), expanded).otherwise(s)
+    large = F.concat(sign, lead, F.substring(padded, 1, exp), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(exp < 0, small).when(exp < 16, large).otherwise(s)
 
 
 def standardize_whitespace(c: Column) -> Column:

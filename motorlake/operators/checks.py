@@ -178,24 +178,18 @@ def check_report(layers: Sequence[tuple[str, DataFrame]], checks: Sequence[tuple
     return out.withColumn("status", status(F.col("failures"))).select(*REPORT_SCHEMA.names)
 
 
-MAX_RULES = 10_000
-
-
 def load_rules(rules: DataFrame, layer: str | None = None, enabled_only: bool = False) -> list[dict]:
     """Bring the declared check rules to the driver to plan their checks.
 
-    Rules are configuration, a table of a few dozen rows; the size is checked
-    so a wrong table cannot flood the driver.
+    Rules are configuration: people declare them, so they don't grow with
+    the data.
     """
     if layer is not None:
         rules = rules.where(F.col("table_layer") == layer)
     if enabled_only:
         rules = rules.where(F.col("enabled"))
     picked = rules.select("rule_id", "table_layer", "column_name", "check_name", "min_value", "max_value", "enabled")
-    rows = picked.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} check rules; refusing to plan them on the driver")
-    return [r.asDict() for r in rows]
+    return [r.asDict() for r in picked.collect()]
 
 
 def rule_report(tables: dict[str, DataFrame], rules: DataFrame, enabled_only: bool = False, layers: Sequence[str] | None = None) -> DataFrame:
@@ -248,13 +242,11 @@ def rule_report(tables: dict[str, DataFrame], rules: DataFrame, enabled_only: bo
 def failing_rows(df: DataFrame, rules: list[dict], id_column: str = "_row_id") -> DataFrame:
     """Every offending row of each rule: ``rule_id, _row_id, offending_value``.
 
-    Row checks are one filter each over the same scan (a union that Spark
-    plans as sibling scans); ``unique`` joins the rows back to the repeated
-    values found by a keyed aggregation, rather than windowing over a
-    possibly hot value.
+    All row checks are evaluated in one scan that lists each row's failures;
+    ``unique`` joins the rows back to the repeated values found by a keyed
+    aggregation, rather than windowing over a possibly hot value.
     """
-    spark = df.sparkSession
-    parts = []
+    parts, failures = [], []
     for r in rules:
         col = r["column_name"]
         rid = F.lit(r["rule_id"]).cast("bigint").alias("rule_id")
@@ -266,9 +258,12 @@ def failing_rows(df: DataFrame, rules: list[dict], id_column: str = "_row_id") -
         else:
             check = Check(col, r["check_name"], r["min_value"], r["max_value"])
             value = F.lit(None).cast("string") if r["check_name"] == NOT_NULL else F.col(col).cast("string")
-            parts.append(df.where(row_failure(check)).select(rid, F.col(id_column), value.alias("offending_value")))
+            failures.append(F.when(row_failure(check), F.struct(rid, value.alias("offending_value"))))
+    if failures:
+        found = df.select(id_column, F.inline(F.filter(F.array(*failures), lambda f: f.isNotNull())))
+        parts.append(found.select("rule_id", id_column, "offending_value"))
     if not parts:
-        return spark.createDataFrame([], "rule_id bigint, _row_id string, offending_value string")
+        return df.sparkSession.createDataFrame([], "rule_id bigint, _row_id string, offending_value string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -279,7 +274,3 @@ def all_pass(report: DataFrame) -> bool:
     """True when no report row failed.  Runs one small aggregate."""
     row = report.agg(F.count_if(F.col("status") == "fail").alias("n")).first()
     return row["n"] == 0
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)

@@ -47,8 +47,9 @@ def _utc_instant(run_at: dt.datetime | str) -> Column:
 
 
 def vehicle_age(man_year: Column, as_of: dt.date | str) -> Column:
-    """Whole years from the manufacture year to the year of ``as_of``."""
-    return (F.year(_date(as_of)) - man_year).cast("int")
+    """Whole years from the manufacture year to the year of ``as_of``; NULL
+    where the difference is beyond 32 bits."""
+    return (F.year(_date(as_of)).cast("bigint") - man_year).try_cast("int")
 
 
 def price_per_year(price: Column, age: Column) -> Column:

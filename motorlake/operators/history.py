@@ -12,12 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.operators.listings import CLEAN_COLUMNS, LOAD_ID, ROW_ID
-from motorlake.operators.sequences import ordered_neighbours
 
-# Largest number of loads per ad handled by a window over the ad; beyond it
-# the ordered sequence is computed by a range-partitioned scan instead.
-MAX_WINDOW_GROUP = 100_000
-SEQUENCE_METHODS = ("auto", "window", "scan")
+# Seconds of load time whose loads of one ad are ordered together.
+SPAN_SECONDS = 30 * 86_400
 
 
 def load_order(load_id: Column) -> Column:
@@ -71,132 +68,78 @@ def load_prices(clean: DataFrame) -> DataFrame:
     )
 
 
-def _by_load(partition: str = "url") -> Window:
-    return Window.partitionBy(partition).orderBy(F.col("_order").asc(), F.col(LOAD_ID).asc())
+def _with_previous(points: DataFrame) -> DataFrame:
+    """Each ad's priced loads with the priced load before as ``_prev``.
 
-
-def _use_scan(points: DataFrame, sequence: str) -> bool:
-    """Whether per-ad sequences need the partition-splitting scan: when asked
-    to, or when some ad has more than ``MAX_WINDOW_GROUP`` loads (one small
-    aggregate over the per-(ad, load) points decides)."""
-    if sequence not in SEQUENCE_METHODS:
-        raise ValueError(f"sequence must be one of {SEQUENCE_METHODS}")
-    if sequence != "auto":
-        return sequence == "scan"
-    largest = points.groupBy("url").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return (largest or 0) > MAX_WINDOW_GROUP
+    Loads are ordered within fixed spans of load time, and one last load per
+    span carries over to the next span, so however often an ad was loaded, no
+    task orders more than a span's loads or one row per span.
+    """
+    point = F.struct("_order", LOAD_ID, "price")
+    spans = points.withColumn("_span", F.floor(F.col("_order") / SPAN_SECONDS))
+    inside = Window.partitionBy("url", "_span").orderBy("_order", LOAD_ID)
+    last = spans.groupBy("url", "_span").agg(F.max(point).alias("_last"))
+    before = last.select(
+        F.col("url").alias("_url"),
+        F.col("_span").alias("_of"),
+        F.lag("_last").over(Window.partitionBy("url").orderBy("_span")).alias("_carried"),
+    )
+    ordered = spans.withColumn("_inside", F.lag(point).over(inside))
+    joined = ordered.join(before, (F.col("url") == F.col("_url")) & F.col("_span").eqNullSafe(F.col("_of")))
+    return joined.select("url", LOAD_ID, "_order", "price", F.coalesce("_inside", "_carried").alias("_prev"))
 
 
-def price_drops(clean: DataFrame, sequence: str = "auto") -> DataFrame:
+def price_drops(clean: DataFrame) -> DataFrame:
     """Per url and load, a price below the previous priced load's price."""
-    prices = load_prices(clean)
-    if _use_scan(prices, sequence):
-        nb = ordered_neighbours(prices, "url", ["_order", LOAD_ID], [LOAD_ID, "price"])
-        with_prev = nb.select(
-            "url",
-            LOAD_ID,
-            F.col("prev__load_id").alias("previous_load"),
-            F.col("prev_price").alias("previous_price"),
-            "price",
-        )
-    else:
-        w = _by_load()
-        with_prev = prices.select(
+    return (
+        _with_previous(load_prices(clean))
+        .where(F.col("price") < F.col("_prev.price"))
+        .select(
             "url",
             LOAD_ID,
-            F.lag(LOAD_ID).over(w).alias("previous_load"),
-            F.lag("price").over(w).alias("previous_price"),
+            F.col("_prev").getField(LOAD_ID).alias("previous_load"),
+            F.col("_prev.price").alias("previous_price"),
             "price",
         )
-    return with_prev.where(F.col("price") < F.col("previous_price"))
+    )
 
 
 HISTORY_COLUMNS = ("url", "valid_from_load", "valid_to_load", "price", "is_current")
 
 
-def _versions(points: DataFrame, sequence: str = "auto") -> DataFrame:
+def price_versions(points: DataFrame) -> DataFrame:
     """Runs of successive loads with equal price, one row per run.
 
-    ``points`` has ``url, _load_id, _order, price``.  With a window: a lag
-    and a running sum of change flags.  With the scan: a run starts where
-    the price differs from the previous load's and ends where it differs
-    from the next one's; starts and ends alternate along an ad, so each end
-    is paired with the start just before it by a second scan.
+    ``points`` has one price per ad and load, as :func:`load_prices` gives.
+    A run starts where the price differs from that of the load before, and
+    ends with the load before the next start, or with the ad's last load.
     """
-    if _use_scan(points, sequence):
-        nb = ordered_neighbours(points, "url", ["_order", LOAD_ID], ["price"])
-        starts = nb.where(~F.col("_has_prev") | (F.col("prev_price") != F.col("price"))).select(
-            "url", "_order", LOAD_ID, F.lit(0).alias("kind"), "price", F.lit(False).alias("is_current")
-        )
-        ends = nb.where(~F.col("_has_next") | (F.col("next_price") != F.col("price"))).select(
-            "url", "_order", LOAD_ID, F.lit(1).alias("kind"), "price", (~F.col("_has_next")).alias("is_current")
-        )
-        paired = ordered_neighbours(starts.unionByName(ends), "url", ["_order", LOAD_ID, "kind"], [LOAD_ID, "price", "is_current"])
-        return paired.where(F.col("kind") == 1).select(
-            "url",
-            F.col("prev__load_id").alias("valid_from_load"),
-            F.col(LOAD_ID).alias("valid_to_load"),
-            "price",
-            "is_current",
-        )
-    w = _by_load()
-    flagged = points.withColumn(
-        "_new", F.when(F.lag("price").over(w).eqNullSafe(F.col("price")), 0).otherwise(1)
-    ).withColumn("_version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    order = F.struct(F.col("_order"), F.col(LOAD_ID))
-    runs = flagged.groupBy("url", "_version").agg(
-        F.min(order).getField(LOAD_ID).alias("valid_from_load"),
-        F.max(order).alias("_last"),
-        F.first("price").alias("price"),
-    )
-    last_version = Window.partitionBy("url")
-    return runs.select(
+    starts = _with_previous(points).where(F.col("_prev").isNull() | (F.col("_prev.price") != F.col("price")))
+    runs = starts.withColumn("_to", F.lead("_prev").over(Window.partitionBy("url").orderBy("_order", LOAD_ID)))
+    last = points.groupBy("url").agg(F.max(F.struct("_order", LOAD_ID)).getField(LOAD_ID).alias("_last_load"))
+    return runs.join(last, "url").select(
         "url",
-        "valid_from_load",
-        F.col("_last").getField(LOAD_ID).alias("valid_to_load"),
+        F.col(LOAD_ID).alias("valid_from_load"),
+        F.coalesce(F.col("_to").getField(LOAD_ID), F.col("_last_load")).alias("valid_to_load"),
         "price",
-        (F.col("_version") == F.max("_version").over(last_version)).alias("is_current"),
+        F.col("_to").isNull().alias("is_current"),
     )
 
 
-def ad_price_history(clean: DataFrame, sequence: str = "auto") -> DataFrame:
+def ad_price_history(clean: DataFrame) -> DataFrame:
     """Versioned price history of every ad, built from all loads at once."""
-    return merge_price_history(None, clean, sequence)
+    return price_versions(load_prices(clean))
 
 
-def merge_price_history(history: DataFrame | None, clean: DataFrame, sequence: str = "auto") -> DataFrame:
-    """Merge the loads in ``clean`` into an existing price ``history``.
+def merge_price_history(history: DataFrame, points: DataFrame, changed_ads: DataFrame) -> DataFrame:
+    """``history`` with the versions of ``changed_ads`` made anew from all their ``points``.
 
-    Closed versions are kept as they are.  Each ad's current version is
-    re-opened as a seed point at its last load; the new load prices are
-    appended and runs recomputed, so a new load with an unchanged price
-    extends the current version and a changed price closes it and opens a
-    new one.  Only current versions and new points are re-windowed.
+    Other ads' versions are taken over as they are.  As changed ads are
+    computed from every load, late and rewritten loads fit in anywhere.
     """
-    points = load_prices(clean).select("url", LOAD_ID, "_order", "price")
-    if history is None:
-        return _versions(points, sequence)
-    closed = history.where(~F.col("is_current"))
-    current = history.where(F.col("is_current"))
-    seeds = current.select(
-        "url",
-        F.col("valid_to_load").alias(LOAD_ID),
-        F.col("valid_to_load").try_cast("decimal(38,6)").alias("_order"),
-        "price",
-        F.col("valid_from_load").alias("_from"),
-    )
-    merged = _versions(points.withColumn("_from", F.lit(None).cast("string")).unionByName(seeds).drop("_from"), sequence)
-    # A run starting at the seed load keeps its original start.
-    starts = seeds.select("url", F.col(LOAD_ID).alias("_seed_load"), "_from")
-    fixed = merged.join(starts, (merged["url"] == starts["url"]) & (merged["valid_from_load"] == starts["_seed_load"]), "left")
-    reopened = fixed.select(
-        merged["url"],
-        F.coalesce(F.col("_from"), F.col("valid_from_load")).alias("valid_from_load"),
-        "valid_to_load",
-        "price",
-        "is_current",
-    )
-    return closed.select(*HISTORY_COLUMNS).unionByName(reopened.select(*HISTORY_COLUMNS))
+    changed = changed_ads.select("url").distinct()
+    kept = history.join(changed, "url", "left_anti").select(*HISTORY_COLUMNS)
+    return kept.unionByName(price_versions(points.join(changed, "url", "left_semi")))
 
 
 def views_leaderboard(clean: DataFrame, k: int = 20) -> DataFrame:

@@ -28,7 +28,7 @@ def column_null_profile(df: DataFrame) -> DataFrame:
     counts = pairs.groupBy("idx", "value").agg(F.count(F.lit(1)).alias("n"))
     per_column = counts.groupBy("idx").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.sum(F.when(F.col("value").rlike("^ *$"), F.col("n")).otherwise(0)).alias("blanks"),
+        F.sum(F.when(F.trim("value") == "", F.col("n")).otherwise(0)).alias("blanks"),
         F.count("value").alias("distinct_values"),
     )
     names = df.sparkSession.createDataFrame(

@@ -165,33 +165,12 @@ def distinct_ads_per_brand(clean: DataFrame) -> DataFrame:
     return summarize(clean, ["brand"], ("ads", "listings"))
 
 
-def approx_distinct_ads_per_area(clean: DataFrame, rsd: float = 0.01, exact_below: int = 1_000) -> DataFrame:
-    """Distinct ads per area from a HyperLogLog sketch, made exact for small
-    groups.
-
-    Areas whose sketch estimate is below ``exact_below`` get an exact count
-    from a (area, url) de-duplication restricted to those areas; the work
-    for that is bounded by ``exact_below`` distinct urls per small area.
-    Large areas keep the sketch, whose relative standard error is ``rsd``.
-    """
-    sketch = clean.groupBy("area").agg(
-        F.approx_count_distinct(F.col("url"), rsd).alias("approx_ads"), F.count(F.lit(1)).alias("listings")
-    )
-    small = sketch.where(F.col("approx_ads") < exact_below).select("area")
-    exact = (
-        clean.where(F.col("url").isNotNull())
-        .join(small, clean["area"].eqNullSafe(small["area"]), "left_semi")
-        .groupBy("area")
-        .agg(F.count_distinct("url").alias("exact_ads"))
-    )
-    joined = sketch.join(exact, sketch["area"].eqNullSafe(exact["area"]), "left")
-    return joined.select(
-        sketch["area"],
-        F.when(F.col("approx_ads") < exact_below, F.coalesce(F.col("exact_ads"), F.lit(0)))
-        .otherwise(F.col("approx_ads"))
-        .cast("bigint")
-        .alias("approx_ads"),
-        F.col("listings"),
+def approx_distinct_ads_per_area(clean: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Distinct ads per area from one mergeable sketch of ``2 ** lg_config_k``
+    registers: exact for small areas, with a relative error around 1% beyond."""
+    return clean.groupBy("area").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_config_k)), F.lit(0)).cast("bigint").alias("approx_ads"),
+        F.count(F.lit(1)).alias("listings"),
     )
 
 

@@ -28,12 +28,18 @@ BINARY_FILE_SCHEMA = T.StructType(
 )
 
 
+# Older than any file: an export counts whenever it is dropped, whatever its modification time.
+MAX_FILE_AGE = "36500d"
+
+
 def batch_load_id(stream_name: str, batch_id: int) -> str:
     return f"{stream_name}-{batch_id:08d}"
 
 
 def landing_file_stream(spark: SparkSession, landing: str, glob: str = "*.csv", max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
+    # By default, files a week older than the newest one are passed over for good.
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     files = reader.load(landing)

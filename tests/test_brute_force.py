@@ -10,6 +10,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from motorlake import jobs
 from motorlake.operators.listings import BUSINESS_COLUMNS, RAW_COLUMNS
@@ -262,11 +263,30 @@ def test_price_drop_rate_by_brand(spark, folder):
             assert r.avg_drop_fraction is None
 
 
-def test_sequence_scan_equals_window(spark, folder):
+@pytest.mark.parametrize("seconds", [1, 86_400, 10**12])
+def test_price_sequences_do_not_depend_on_spans(spark, folder, monkeypatch, seconds):
     from motorlake.operators import history as H
 
-    clean = jobs.clean_listings(spark, folder)
-    assert rows_of_spark(H.price_drops(clean, sequence="scan")) == rows_of_spark(H.price_drops(clean, sequence="window"))
-    assert rows_of_spark(H.ad_price_history(clean, sequence="scan")) == rows_of_spark(
-        H.ad_price_history(clean, sequence="window")
-    )
+    clean = jobs.clean_listings(spark, folder).cache()
+    drops, history = rows_of_spark(H.price_drops(clean)), rows_of_spark(H.ad_price_history(clean))
+    monkeypatch.setattr(H, "SPAN_SECONDS", seconds)
+    assert rows_of_spark(H.price_drops(clean)) == drops
+    assert rows_of_spark(H.ad_price_history(clean)) == history
+    clean.unpersist()
+
+
+def test_late_and_corrected_loads_equal_a_rebuild(spark, scratch):
+    from motorlake.operators import history as H
+    from motorlake.plans import price_history as P
+
+    rows = [(u, f"{load}.0", p) for load, prices in enumerate([(5, 7), (5, 7), (4, 7), (5, None), (5, 6)]) for u, p in zip("ab", prices)]
+    clean = spark.createDataFrame(rows, "url string, _load_id string, price int")
+    P.start_price_history(clean.where("_load_id not in ('2.0', '4.0')"), scratch)
+    P.merge_loads(clean.where("_load_id = '4.0'"), ["4.0"], scratch, 1)
+    merged = P.merge_loads(clean.where("_load_id = '2.0'"), ["2.0"], scratch, 2)
+    assert rows_of_spark(merged) == rows_of_spark(H.ad_price_history(clean))
+    corrected = clean.withColumn("price", F.when(F.col("_load_id") == "1.0", 9).otherwise(F.col("price")))
+    merged = P.merge_loads(corrected.where("_load_id = '1.0'"), ["1.0"], scratch, 3)
+    assert rows_of_spark(merged) == rows_of_spark(H.ad_price_history(corrected))
+    merged = P.merge_loads(clean.limit(0), ["1.0", "2.0"], scratch, 4)
+    assert rows_of_spark(merged) == rows_of_spark(H.ad_price_history(clean.where("_load_id not in ('1.0', '2.0')")))

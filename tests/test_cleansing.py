@@ -48,6 +48,7 @@ QUANTITY_CASES = [
     (L.PRICE_TOKENS, "Tk 2,147,483,648", "bad"),
     (L.PRICE_TOKENS, "Tk 99999999999999999999999999999999999999999", "bad"),
     (L.PRICE_TOKENS, "tk 100", "bad"),
+    (L.ENGINE_TOKENS, "1500\n", "bad"),
 ]
 
 
@@ -189,3 +190,28 @@ def test_summarize_grain_and_top(spark):
     assert [(r.brand, r.listings, r.priced, r.avg_price) for r in out] == [("Toyota", 2, 2, 200.0), (None, 1, 1, 70.0)]
     with pytest.raises(ValueError):
         summarize(df, ["brand"], ("nope",))
+
+
+def test_day_first_time_with_a_final_line_break_is_bad(spark):
+    row = _one(spark, "05/03/2021 14:07\n", "string").select(C.parse_day_first_timestamp(F.col("v")).bad).first()
+    assert row[0]
+
+
+@pytest.mark.parametrize("value, text", [(0.0005, "0.0005"), (-1.25e-7, "-0.000000125"), (0.25, "0.25")])
+def test_double_text_of_small_numbers(spark, value, text):
+    assert _one(spark, value, "double").select(C.double_text(F.col("v"))).first()[0] == text
+
+
+def test_age_beyond_32_bits_is_null(spark):
+    from motorlake.operators.enrich import vehicle_age
+
+    years = spark.createDataFrame([(-(2**31),), (2014,), (None,)], "y int")
+    assert [r[0] for r in years.select(vehicle_age(F.col("y"), "2024-06-01")).collect()] == [None, 10, None]
+
+
+def test_only_spaces_are_blank_in_the_profile(spark):
+    from motorlake.operators.profile import column_null_profile
+
+    values = spark.createDataFrame([("\n",), ("  ",), ("",), (None,)], "v string")
+    row = column_null_profile(values).first()
+    assert (row.nulls, row.blanks, row.distinct_values) == (1, 2, 3)

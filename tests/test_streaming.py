@@ -181,3 +181,33 @@ def test_partitioned_jdbc_read(spark):
     back = jdbc.read_table(spark, url, "NUMS", partition_column="ID", lower_bound=0, upper_bound=1000, num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert back.count() == 1000
+
+
+def test_retried_load_counts_once(spark, sf0001, work):
+    raw = read_raw_listings(spark, sf0001)
+    loads = [r[0] for r in raw.groupBy("_load_id").count().orderBy("count").select("_load_id").tail(2)]
+    rows = raw.where(F.col("_load_id").isin(loads))
+    append_load(rows, f"{work}/raw")
+    query = raw_streams.start_stream_listing_counts(spark, f"{work}/raw", f"{work}/out", f"{work}/ck", processing_time="0 seconds")
+    query.processAllAvailable()
+    append_load(rows.where(F.col("_load_id") == loads[0]), f"{work}/raw")
+    query.processAllAvailable()
+    query.stop()
+    assert raw_streams.read_listing_counts(spark, f"{work}/out").agg(F.sum("listings")).first()[0] == rows.count()
+
+
+def test_old_files_are_ingested(spark, tmp_path):
+    landing, raw_path = tmp_path / "landing", str(tmp_path / "raw")
+    landing.mkdir()
+
+    def drop(name, modified):
+        (landing / name).write_text("URL\nhttps://example.test/" + name + "\n")
+        os.utime(landing / name, (modified, modified))
+
+    drop("new.csv", 1_720_000_000)
+    query = ingest.start_stream_ingest(spark, str(landing), raw_path, str(tmp_path / "ck"), "s", processing_time="0 seconds")
+    query.processAllAvailable()
+    drop("old.csv", 1_600_000_000)
+    query.processAllAvailable()
+    query.stop()
+    assert read_raw_table(spark, raw_path).count() == 2
