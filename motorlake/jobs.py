@@ -17,6 +17,7 @@ from motorlake.operators import enrich as E
 from motorlake.operators import history as H
 from motorlake.operators import listings as L
 from motorlake.operators import loads as LD
+from motorlake.operators import market as M
 from motorlake.operators import profile as P
 from motorlake.operators import summary as S
 from motorlake.sources.raw_store import stamp_lineage as stamp
@@ -324,3 +325,26 @@ def time_on_market(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_drop_rate_by_brand(spark: SparkSession, folder: str) -> DataFrame:
     return H.price_drop_rate_by_brand(_clean(spark, folder))
+
+
+# Stock of ads --------------------------------------------------------------
+
+
+def listing_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return M.listing_freshness(_clean(spark, folder))
+
+
+def seller_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    return M.seller_dashboard(_clean(spark, folder), read_table(spark, folder, "ad_sellers"))
+
+
+def repeat_posters(spark: SparkSession, folder: str) -> DataFrame:
+    return M.repeat_posters(_clean(spark, folder), read_table(spark, folder, "ad_sellers"))
+
+
+def active_ads_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return M.active_ads_by_day(_clean(spark, folder))
+
+
+def underpriced_ads(spark: SparkSession, folder: str) -> DataFrame:
+    return M.underpriced_ads(_clean(spark, folder))

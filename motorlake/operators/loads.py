@@ -117,3 +117,35 @@ def duplicate_row_report(raw: DataFrame) -> DataFrame:
         F.max(whole).alias("_hi"),
     )
     return compared.select(ROW_ID, LOAD_ID, "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+
+
+def reconcile_files(files: DataFrame, ledger: DataFrame, raw: DataFrame) -> DataFrame:
+    """Compare the CSV files of a folder with what the loads took from them.
+
+    ``files`` has ``file_name`` and the number of data ``records`` of each
+    file, ``ledger`` one row per file that a load took.  Loads that left no
+    rows in ``raw`` broke off and don't count.
+    """
+    ledger = ledger.where(F.col("file_name").endswith(".csv"))
+    whole = ledger.join(raw.select(LOAD_ID).distinct(), F.col("load_id") == F.col(LOAD_ID), "left_semi")
+    taken = whole.groupBy("file_name").agg(
+        F.count_distinct("load_id").alias("loads"), F.sum(F.coalesce("rows_loaded", F.lit(0))).alias("rows_loaded")
+    )
+    names = files.select("file_name").union(ledger.select("file_name")).distinct()
+    known = files.select("file_name", F.lit(True).alias("in_folder"), F.col("records").cast("bigint"))
+    loads, rows = F.coalesce("loads", F.lit(0)), F.coalesce("rows_loaded", F.lit(0))
+    status = (
+        F.when(F.col("in_folder").isNull(), "gone")
+        .when(loads == 0, "not loaded")
+        .when(loads > 1, "repeated")
+        .when(rows != F.col("records"), "incomplete")
+        .otherwise("loaded")
+    )
+    return names.join(known, "file_name", "left").join(taken, "file_name", "left").select(
+        "file_name",
+        F.coalesce("in_folder", F.lit(False)).alias("in_folder"),
+        "records",
+        loads.cast("bigint").alias("loads"),
+        rows.cast("bigint").alias("rows_loaded"),
+        status.alias("status"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from motorlake.operators.history import load_prices, merge_price_history, price_versions
 from motorlake.operators.listings import LOAD_ID
+from motorlake.sources.raw_store import replace_load
 
 
 def _prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +49,15 @@ def merge_loads(clean: DataFrame, load_ids: list[str], folder: str, version: int
     merged = merge_price_history(history, _prices(spark, folder), spark.read.parquet(changed))
     merged.write.mode("overwrite").parquet(f"{folder}/version={version}")
     return spark.read.parquet(f"{folder}/version={version}")
+
+
+def withdraw_load(spark: SparkSession, load_id: str, tables: list[str], folder: str, version: int) -> DataFrame:
+    """Take one load back from stored ``tables`` partitioned by load, and from the price history.
+
+    Other loads' rows stay as they are.  Loading the same rows again under
+    the same id brings the load back.
+    """
+    for table in tables:
+        replace_load(spark.read.parquet(table).limit(0), table, load_id)
+    nothing = spark.createDataFrame([], f"url string, price int, {LOAD_ID} string")
+    return merge_loads(nothing, [load_id], folder, version)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("vehicle_ads_raw", "landing_files", "load_log", "check_rules")
+TABLES = ("vehicle_ads_raw", "landing_files", "load_log", "check_rules", "ad_sellers")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
