@@ -90,7 +90,7 @@ def refresh_all_layers(
     raw = read_raw_table(spark, raw_path)
     staging = build_staging_layer(raw, root)
     clean = build_clean_layer(staging.table, root, on_error)
-    return K.check_report([("raw", raw), ("staging", staging.table), ("clean", clean.table)])
+    return K.check_report([("raw", raw)]).unionByName(staging.report).unionByName(clean.report)
 
 
 def gated_publish(
