@@ -86,25 +86,28 @@ class AttentionModel:
         }
 
 
-def train(passages: np.ndarray, starts: np.ndarray, labels: np.ndarray, epochs: int = 20, rate: float = 0.01) -> AttentionModel:
-    """Fit a model with Adam on batches of 64 documents; the order is fixed, so equal data give an equal model."""
+def train(passages: np.ndarray, starts: np.ndarray, labels: np.ndarray, steps: int = 2000, rate: float = 0.01) -> AttentionModel:
+    """Fit a model with Adam in ``steps`` batches of up to 64 documents.
+
+    The order is fixed, so equal data give an equal model.
+    """
     model, rng = AttentionModel.start(), np.random.default_rng(11)
     first = {k: np.zeros_like(x) for k, x in model.weights.items()}
     second = {k: np.zeros_like(x) for k, x in model.weights.items()}
-    ends, step = np.r_[starts[1:], len(passages)], 0
-    for epoch in range(epochs):
-        order = rng.permutation(len(starts))
-        for chosen in np.array_split(order, max(1, len(order) // 64)):
-            sizes = ends[chosen] - starts[chosen]
-            own = np.cumsum(sizes) - sizes
-            rows = np.repeat(starts[chosen] - own, sizes) + np.arange(sizes.sum())
-            step += 1
-            found = model.gradients(model.forward(passages[rows], own), labels[chosen])
-            for name, gradient in found.items():
-                first[name] = 0.9 * first[name] + 0.1 * gradient
-                second[name] = 0.999 * second[name] + 0.001 * gradient**2
-                move = first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.999**step)) + 1e-8)
-                model.weights[name] = (model.weights[name] - rate * (1 - epoch / epochs) * move).astype(np.float32)
+    ends, batches = np.r_[starts[1:], len(passages)], []
+    for step in range(1, steps + 1):
+        if not batches:
+            batches = np.array_split(rng.permutation(len(starts)), -(-len(starts) // 64))
+        chosen = batches.pop()
+        sizes = ends[chosen] - starts[chosen]
+        own = np.cumsum(sizes) - sizes
+        rows = np.repeat(starts[chosen] - own, sizes) + np.arange(sizes.sum())
+        found = model.gradients(model.forward(passages[rows], own), labels[chosen])
+        for name, gradient in found.items():
+            first[name] = 0.9 * first[name] + 0.1 * gradient
+            second[name] = 0.999 * second[name] + 0.001 * gradient**2
+            move = first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.999**step)) + 1e-8)
+            model.weights[name] = (model.weights[name] - rate * (1 - step / steps) * move).astype(np.float32)
     return model
 
 
