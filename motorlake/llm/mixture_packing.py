@@ -87,7 +87,11 @@ class Schedule:
             # What is left of a queue may cross the ends of sequences; full slots never do.
             before = tail[0] - self.length * np.arange(1, len(self.tokens) * self.quantum // self.length + 2)
             cuts = np.r_[before, tail]
-            more = [(doc[i], begin[i] + cut - at[i], end[i]) for i in np.flatnonzero(rest) for cut in cuts if at[i] < cut < at[i] + end[i] - begin[i]]
+            more = [
+                (doc[i], begin[i] + cut - at[i], end[i])
+                for i in np.flatnonzero(rest)
+                for cut in cuts[(cuts > at[i]) & (cuts < at[i] + end[i] - begin[i])]
+            ]
             if more:
                 doc, begin, end = (np.r_[x, y] for x, y in zip((doc, begin, end), np.array(more).T))
                 order = np.lexsort((begin, doc))
@@ -185,7 +189,10 @@ def pack_mixture(
     parts = parts.withColumn("_queue", queue_of)
     order = Window.partitionBy("_queue").orderBy("_source", "_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(
-        F.col("_source").alias("_s"), F.col("_part").alias("_p"), "_queue", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_base")
+        F.col("_source").alias("_s"),
+        F.col("_part").alias("_p"),
+        "_queue",
+        F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_base"),
     ).checkpoint()
     if parts.count() <= BROADCAST_ROWS:
         parts = F.broadcast(parts)

@@ -52,7 +52,8 @@ class AttentionModel:
     @staticmethod
     def start(width: int = 24, attention: int = 12, seed: int = 7) -> AttentionModel:
         rng = np.random.default_rng(seed)
-        shapes = {"enc": (FEATURES + 1, width), "v": (width, attention), "u": (width, attention), "w": (attention,), "c": (width + 1,)}
+        shapes = {"enc": (FEATURES + 1, width), "v": (width, attention), "u": (width, attention)}
+        shapes |= {"w": (attention,), "c": (width + 1,)}
         return AttentionModel({k: rng.normal(0, s[0] ** -0.5, s).astype(np.float32) for k, s in shapes.items()})
 
     def forward(self, passages: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
@@ -148,7 +149,9 @@ def score_quality(
         return (chosen,)
 
     # At most as many rows as the sample has documents, whatever the corpus holds.
-    texts = docs.join(F.broadcast(known), id_column).select(F.struct(F.col(f"`{id_column}`"), "_label").alias("_key"), F.col(f"`{text_column}`").alias("_text"))
+    texts = docs.join(F.broadcast(known), id_column).select(
+        F.struct(F.col(f"`{id_column}`"), "_label").alias("_key"), F.col(f"`{text_column}`").alias("_text")
+    )
     rows = measure_texts(texts, "features binary", encode, "_key", "_text").limit(sample_documents).collect()
     rows.sort(key=lambda r: (r[0][0], r.features))
     model = AttentionModel.start()
