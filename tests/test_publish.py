@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
@@ -35,6 +36,26 @@ def test_failed_rebuild_keeps_previous_version(spark, sf0001, scratch):
     assert second.path != first.path
 
 
+def test_pruning_keeps_current_and_last_versions(spark, scratch):
+    ns = _ns()
+    other = catalog.materialize_table(spark.range(9), scratch, ns, "t")
+    table = catalog.PublishedTable(spark, scratch, ns, "t")
+    built = [table.build(spark.range(n)) for n in range(1, 6)]
+    for version in built[:4]:
+        table.publish(version)
+    for _ in range(2):
+        table.prune(keep=2)
+        assert {tuple(r) for r in table.versions().collect()} == {(2, False, 2), (3, False, 3), (4, True, 4)}
+        assert spark.table(f"{ns}.t").count() == 4
+    assert [os.path.exists(v.path) for v in built] == [False, True, True, True, False]
+    assert os.path.exists(other.path)
+    # Readers were sent back to an older version: it stays.
+    catalog.expose(spark, built[1])
+    table.prune(keep=0)
+    assert {tuple(r) for r in table.versions().collect()} == {(2, True, 2), (4, False, 4)}
+    assert spark.table(f"{ns}.t").count() == 2
+
+
 def test_gated_publish_blocks_failing_and_publishes_passing(spark, sf0001, scratch):
     clean = jobs.clean_listings(spark, sf0001)
     rules = read_table(spark, sf0001, "check_rules")
