@@ -10,12 +10,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from motorlake.operators import history
 from motorlake.operators import listings as L
 from motorlake.sources import landing as LF
 from motorlake.sources.loader import load_landing_folder
 from motorlake.sources.raw_store import append_load, read_raw_table
 from motorlake.sources.tables import read_raw_listings
-from motorlake.streaming import ingest, raw_streams
+from motorlake.streaming import ingest, price_drops, raw_streams
 from motorlake.operators.reference_sql import reference_sql
 from tests.compare import assert_same, duck, rows_of_spark
 
@@ -67,6 +68,19 @@ def test_stream_listing_counts_equal_batch(spark, sf0001, work):
     assert_same(raw_streams.read_listing_counts(spark, f"{work}/out"), duck(sf0001), reference_sql("stream_listing_counts"))
 
 
+def test_streamed_price_drops_equal_batch(spark, sf001, work):
+    raw = read_raw_listings(spark, sf001)
+    order = sorted((r[0] for r in raw.select("_load_id").distinct().collect()), key=float)
+    thirds = [order[i * len(order) // 3 : (i + 1) * len(order) // 3] for i in range(3)]
+    # The last group is written again, as a retry would.
+    for ids in (*thirds, thirds[-1]):
+        append_load(raw.where(F.col("_load_id").isin(ids)), f"{work}/raw")
+        query = price_drops.start_stream_price_drops(spark, f"{work}/raw", f"{work}/out", f"{work}/ck", available_now=True)
+        query.awaitTermination()
+    want = rows_of_spark(history.price_drops(L.clean_listings(raw, "null")))
+    assert want and rows_of_spark(price_drops.read_price_drops(spark, f"{work}/out")) == want
+
+
 def test_stream_check_report_equals_batch(spark, sf0001, work):
     def start(src):
         return raw_streams.start_stream_check_report(
