@@ -30,7 +30,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     ``n_chars`` is the length of the text that stays.
     """
     columns = docs.columns
-    kept = remove_repeated_lines(docs).where((F.col("n_removed_lines") == 0) | (F.trim("text") != ""))
+    kept = remove_repeated_lines(docs).where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(columns)
 
 
