@@ -33,6 +33,12 @@ ACCOUNT = re.compile(r"(?: (?:number|no\.?))?[ :#]{1,3}([0-9](?:[ -]?[0-9]){5,16
 IBAN = re.compile(r"[ :]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
 
 
+def at_most_255(digits: str) -> bool:
+    """Leading zeros don't count, however many there are."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def passes_luhn(digits: str) -> bool:
     """The check of card numbers: from the right, every second digit doubled and its digits added."""
     doubled = [sum(divmod(2 * int(d), 10)) for d in digits[-2::-2]]
@@ -70,7 +76,7 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
                 numbers_end = found.end()
                 parts = list(re.finditer("[0-9]+", found.group())) if "." in found.group() else []
                 for i in range(0, len(parts) - 3, 4):
-                    if all(len(p.group().lstrip("0")) <= 3 and int(p.group()) <= 255 for p in parts[i : i + 4]):
+                    if all(at_most_255(p.group()) for p in parts[i : i + 4]):
                         spans.append(("ip", at + parts[i].start(), at + parts[i + 3].end()))
             if at >= card_end and (found := SPACED_DIGITS.match(text, at)):
                 card_end = found.end()

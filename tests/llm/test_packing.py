@@ -13,6 +13,14 @@ from motorlake.llm.token_matrix import best_fit_decreasing, pack_token_matrix
 from motorlake.llm.tokens import token_encoder
 
 
+def test_long_white_space_keeps_its_ids(spark):
+    encode = token_encoder(spark)
+    short, long = (encode("é" + " " * n + "x").tolist() for n in (1000, 1_200_000))
+    assert long[:2] == short[:2] and long[-1] == short[-1]
+    # Every run but its last space is made of space tokens.
+    assert set(long[2:-1]) == set(short[2:-1])
+
+
 def test_schedule_is_deficit_round_robin():
     tokens, weights = np.array([900, 410, 77, 30]), np.array([64, 30, 6, 2])
     schedule = Schedule(tokens, weights, 64, 8)

@@ -32,6 +32,12 @@ def test_base_spans_equal_plain_patterns():
         assert [s for s in found if s[0] in personal_data.BASE_KINDS] == want
 
 
+def test_numbers_of_any_length():
+    zeros = "0" * 5000
+    assert personal_data.find_personal_data(f"{zeros}1.2.3.{zeros}255") == [("ip", 0, 10009)]
+    assert personal_data.find_personal_data(f"1.2.3.{zeros}256") == []
+
+
 def test_cued_kinds_and_redaction(spark):
     # The account numbers, addresses and logins are made up or published examples.
     text = "é Account no: 1234 5678, IBAN GB82 WEST 1234 5698 7654 32. ftp://me:pass@host.example, a.b@c.example"
