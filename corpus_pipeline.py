@@ -25,7 +25,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that an earlier document has in the same company; those left without text go.
+    """Documents without lines and long passages that an earlier document has; those left without text go.
 
     ``n_chars`` is the length of the text that stays.
     """

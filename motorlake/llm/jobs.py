@@ -26,7 +26,7 @@ def repetition_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without lines whose three-line window occurred before in the corpus."""
+    """Every document's text without three-line windows and 50-word passages that occurred before in the corpus."""
     return remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
 
 

@@ -60,3 +60,51 @@ def test_odd_rows(spark):
         key=str,
     )
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_passages_inside_lines(spark):
+    """Texts of numbered words, made up for the test."""
+    shared = [f"s{i}" for i in range(60)]
+    rows = [
+        (1, "a b " + " ".join(shared) + " c d"),
+        (2, "e f  " + " ".join(shared[:50]) + " g\nh"),
+        (3, "e " + " ".join(shared[11:]) + " g"),
+        (4, "i\n" + " ".join(shared[:30]) + "\n\n" + " ".join(shared[30:]) + "\nj"),
+        (5, " ".join(shared)),
+        (6, "k " + " ".join(shared[:20]) + "\n" + " ".join(shared[20:])),
+    ]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in found} == {
+        1: (rows[0][1], 0),
+        2: ("e f  g\nh", 0),
+        3: (rows[2][1], 0),
+        4: ("i\nj", 2),
+        5: ("", 1),
+        6: ("k", 1),
+    }
+
+
+def test_passages_match_definition(spark):
+    import random
+
+    rng = random.Random(5)
+    pool = [[str(rng.randint(0, 9)) for _ in range(400)] for _ in range(3)]
+    rows = []
+    for i in range(80):
+        words = []
+        for _ in range(rng.randint(1, 4)):
+            part, start = rng.choice(pool), rng.randint(0, 330)
+            words += [*part[start : start + rng.randint(30, 70)], f"own{rng.random()}"]
+        rows.append((i, " ".join(words)))
+    seen, want = set(), {}
+    for i, text in rows:
+        words, gone = text.split(), set()
+        for at in range(len(words) - 49):
+            passage = tuple(words[at : at + 50])
+            if passage in seen:
+                gone.update(range(at, at + 50))
+            seen.add(passage)
+        want[i] = [w for at, w in enumerate(words) if at not in gone]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text.split() for r in found} == want
+    assert any(len(want[i]) < len(text.split()) for i, text in rows)
