@@ -8,6 +8,10 @@ later slots and sequences.  Slot k of a queue with weight w is due at time
 (k + 1/2) / w, so its place among all slots follows from the queues' weights
 and lengths alone.  Every task can work out its own documents' places, with
 the deficits of all slots before them already in.
+
+Working that out takes a step per queue, so beyond a number of sources the
+smallest ones share a queue.  In it their slots lie evenly spread as well, in
+an order that is kept as a table.
 """
 
 from __future__ import annotations
@@ -27,8 +31,10 @@ from motorlake.llm.components import ensure_checkpoint_folder
 from motorlake.llm.texts import slices
 from motorlake.llm.tokens import token_encoder
 
-#: Sources with the most tokens get a queue each, up to this many queues; the rest share the last.
+#: Sources with a target get a queue each, then those with the most tokens, up to this many queues; the rest share one.
 MAX_QUEUES = 64
+#: Tokens of the shared queue whose slots are put in order by one task.
+ORDERED_TOKENS = 1 << 24
 #: Offsets of queue parts are broadcast up to this many rows, and joined by a shuffle beyond.
 BROADCAST_ROWS = 200_000
 
@@ -139,6 +145,56 @@ def _tokenized(docs: DataFrame, encode, end_id: int, id_column: str, text_column
     return source.mapInArrow(run, schema)
 
 
+def _shared_order(sizes: DataFrame, total: int, quantum: int) -> DataFrame:
+    """Where each slot of the sources in ``sizes (_source, n)`` begins in their shared queue.
+
+    Every source's slots are spread evenly over the queue.  Each source begins
+    at its own point of the first interval, so that those of one slot don't meet.
+    """
+    count = F.ceil(F.col("n") / quantum)
+    phase = (F.pmod(F.xxhash64("_source"), F.lit(1 << 20)) + 0.5) / (1 << 20)
+    slots = sizes.select("_source", "n", count.alias("_count"), F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("_slot"))
+    stretches = total // ORDERED_TOKENS + 1
+    slots = slots.select(
+        "_source",
+        "_slot",
+        F.least(F.lit(quantum), F.col("n") - F.col("_slot") * quantum).alias("_size"),
+        ((F.col("_slot") + phase) / F.col("_count")).alias("_due"),
+    ).withColumn("_stretch", F.floor(F.col("_due") * stretches))
+    before = Window.unboundedPreceding, -1
+    # One row per stretch: few enough for one task.
+    bases = slots.groupBy("_stretch").agg(F.sum("_size").alias("_sum"))
+    base = F.sum("_sum").over(Window.partitionBy(F.lit(0)).orderBy("_stretch").rowsBetween(*before))
+    bases = bases.select("_stretch", F.coalesce(base, F.lit(0)).alias("_base"))
+    own = F.sum("_size").over(Window.partitionBy("_stretch").orderBy("_due", "_source", "_slot").rowsBetween(*before))
+    slots = slots.withColumn("_own", F.coalesce(own, F.lit(0))).join(F.broadcast(bases), "_stretch")
+    return slots.select(F.col("_source").alias("_s"), F.col("_slot").alias("_k"), (F.col("_base") + F.col("_own")).alias("_at"))
+
+
+def _cut_at_slots(placed: DataFrame, slots: DataFrame, quantum: int) -> DataFrame:
+    """Documents placed in their sources, cut at the ends of slots and placed in the shared queue."""
+
+    def part(slot):
+        begin = F.greatest(F.col("_start"), slot * quantum)
+        end = F.least(F.col("_start") + F.col("_doc_tokens"), (slot + 1) * quantum)
+        skip = begin - F.col("_start")
+        ids = F.substring("_ids", (2 * skip + 1).cast("int"), (2 * (end - begin)).cast("int"))
+        return F.struct(slot.alias("slot"), (begin - slot * quantum).alias("offset"), skip.alias("skip"), ids.alias("ids"))
+
+    first, last = (F.floor(x / quantum) for x in (F.col("_start"), F.col("_start") + F.col("_doc_tokens") - 1))
+    parts = placed.withColumn("_cut", F.explode(F.transform(F.sequence(first, last), part)))
+    joined = parts.join(slots, (F.col("_source") == F.col("_s")) & (F.col("_cut.slot") == F.col("_k")))
+    return joined.select(
+        placed[0],
+        "_source",
+        "_queue",
+        (F.col("_at") + F.col("_cut.offset")).alias("_start"),
+        F.col("_cut.ids").alias("_ids"),
+        F.col("_cut.skip").alias("_skip"),
+        "_doc_tokens",
+    )
+
+
 def pack_mixture(
     docs: DataFrame,
     targets: dict[str, float] | None = None,
@@ -172,10 +228,12 @@ def pack_mixture(
 
     parts = tokens.groupBy("_source", "_part").agg(F.sum("_n").alias("_n")).checkpoint()
     by_source = parts.groupBy("_source").agg(F.sum("_n").alias("n"))
-    largest = by_source.orderBy(F.desc("n"), "_source").limit(MAX_QUEUES - 1).collect()
-    queue_of = F.lit(len(largest))
+    named = F.col("_source").isin([*(targets or {})])
+    largest = by_source.orderBy(F.desc(named), F.desc("n"), "_source").limit(max(MAX_QUEUES - 1, len(targets or {}))).collect()
+    queue_of = F.when(F.lit(False), 0)
     for number, row in enumerate(largest):
-        queue_of = F.when(F.col("_source") == row._source, number).otherwise(queue_of)
+        queue_of = queue_of.when(F.col("_source") == row._source, number)
+    queue_of = queue_of.otherwise(len(largest))
     total = by_source.agg(F.sum("n")).first()[0] or 0
     sizes = [r.n for r in largest] + [total - sum(r.n for r in largest)]
     shares = [n / max(total, 1) for n in sizes]
@@ -187,7 +245,7 @@ def pack_mixture(
     )
 
     parts = parts.withColumn("_queue", queue_of)
-    order = Window.partitionBy("_queue").orderBy("_source", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(
         F.col("_source").alias("_s"),
         F.col("_part").alias("_p"),
@@ -197,8 +255,19 @@ def pack_mixture(
     if parts.count() <= BROADCAST_ROWS:
         parts = F.broadcast(parts)
     placed = tokens.join(parts, (F.col("_source") == F.col("_s")) & (F.col("_part") == F.col("_p"))).select(
-        F.col(f"`{id_column}`"), "_queue", (F.col("_base") + F.col("_before")).alias("_start"), "_ids"
+        F.col(f"`{id_column}`"),
+        "_source",
+        "_queue",
+        (F.col("_base") + F.col("_before")).alias("_start"),
+        "_ids",
+        F.lit(0).cast("long").alias("_skip"),
+        F.col("_n").alias("_doc_tokens"),
     )
+    if sizes[-1]:
+        shared = F.col("_queue") == len(largest)
+        slots = _shared_order(by_source.where(queue_of == len(largest)), sizes[-1], quantum)
+        placed = placed.where(~shared).union(_cut_at_slots(placed.where(shared), slots, quantum))
+    placed = placed.drop("_source")
     schema = StructType(
         [
             placed.schema[0],
@@ -213,6 +282,7 @@ def pack_mixture(
             for part in slices(batch, 3):
                 ids = [np.frombuffer(x, "<u2").astype("<u4") for x in part.column(3).to_pylist()]
                 queues, starts = (part.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (1, 2))
+                skips, doc_tokens = (part.column(i).to_numpy(zero_copy_only=False) for i in (4, 5))
                 lengths = np.array([len(x) for x in ids], np.int64)
                 found = []
                 for queue in np.unique(queues).tolist():
@@ -221,7 +291,7 @@ def pack_mixture(
                     found.append(np.stack([own[doc], *pieces]))
                 row, start, length, sequence, offset = np.concatenate(found, axis=1)
                 crcs = [zlib.crc32(ids[r][a : a + n]) for r, a, n in zip(row.tolist(), start.tolist(), length.tolist())]
-                columns = [pa.array(x, pa.int64()) for x in (start, length, crcs, lengths[row], sequence, offset)]
+                columns = [pa.array(x, pa.int64()) for x in (start + skips[row], length, crcs, doc_tokens[row], sequence, offset)]
                 keys = part.column(0).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([keys, *columns], names=schema.names)
 

@@ -112,6 +112,40 @@ def test_windows_keep_target_shares(spark, docs):
         assert abs(share[sequence]["a"] - share[sequence]["b"]) <= 32
 
 
+@pytest.mark.parametrize("ordered", [1 << 24, 3000])
+def test_many_sources_mix(spark, monkeypatch, ordered):
+    """Made-up texts: 70 sources of 1,200 words, 60 of 600, and a tiny one that has a target."""
+    monkeypatch.setattr(mixture_packing, "ORDERED_TOKENS", ordered)
+    rows = [(1000 * s + d, "long " * 300, f"s{s:03}") for s in range(130) for d in range(4 if s < 70 else 2)]
+    rows.append((999_999, "long " * 250, "tiny"))
+    many = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    packed = pack_mixture(many, targets={"tiny": 0.1}, length=2048, quantum=16).collect()
+    source, text = ({r[0]: r[i] for r in rows} for i in (2, 1))
+    ids = {t: np.append(token_encoder(spark)(t), np.uint16(1)).astype("<u4") for t in set(text.values())}
+    pieces, fill, share = defaultdict(list), defaultdict(list), defaultdict(Counter)
+    for p in packed:
+        own = ids[text[p.doc_id]]
+        assert p.doc_tokens == len(own) and p.ids_crc32 == zlib.crc32(own[p.start : p.start + p.length])
+        pieces[p.doc_id].append((p.start, p.length))
+        fill[p.sequence_id].append((p.offset, p.length))
+        share[p.sequence_id][source[p.doc_id]] += p.length
+    for found, size in [(x, len(ids[text[i]])) for i, x in pieces.items()] + [(x, None) for x in fill.values()]:
+        end = 0
+        for start, n in sorted(found):
+            assert start == end
+            end += n
+        assert end == size or size is None and (end == 2048 or end.bit_count() == 1)
+    assert set(pieces) == set(text)
+    assert share[0]["tiny"] > 150
+    total = sum(len(ids[t]) for t in text.values())
+    tokens = Counter()
+    for i, t in text.items():
+        tokens[source[i]] += len(ids[t])
+    for sequence in range(total // 2048 - 1):
+        for name in set(source.values()) - {"tiny"}:
+            assert abs(share[sequence][name] - 2048 * tokens[name] / total) <= 3 * 16
+
+
 def test_best_fit_decreasing_by_definition():
     rng = random.Random(6)
     for _ in range(50):
