@@ -34,20 +34,26 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(columns)
 
 
-def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id.
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Rows are told apart by id and text, as ids may be missing or used twice; those with an id sort first."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return docs.withColumn("_row", key)
 
-    Rows that share an id are one document; rows without an id stay.
-    """
-    groups = near_duplicates(docs, shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+
+def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of each group of near copies, one row: that with the smallest id."""
+    rows = _with_row_key(docs)
+    groups = near_duplicates(rows, shingle=3, max_bits=2, id_column="_row")
+    later = groups.where("_row <> component_id").select("_row").distinct()
+    return rows.join(later, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that don't hold a notable share of benchmark passages; rows without an id stay."""
+    """Documents that don't hold a notable share of benchmark passages."""
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    found = measure_contamination(docs, benchmark).where("contaminated")
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = _with_row_key(docs)
+    found = measure_contamination(rows, benchmark, id_column="_row").where("contaminated")
+    return rows.join(found.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -38,3 +38,15 @@ def test_every_stage_takes_effect(spark, scratch):
     assert set(left["near_dedup"]) - set(left["decontamination"]) == {5}
     packed = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(left["decontamination"])
+
+
+def test_rows_with_shared_or_missing_ids(spark, scratch):
+    copy, item = words("a"), words("f")
+    rows = [(1, copy), (1, copy), (2, copy), (2, words("b")), (None, copy), (None, words("c")), (3, item), (3, words("d")), (None, item + " x")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    found = corpus_pipeline.near_dedup(spark, docs, scratch).collect()
+    assert [(r.doc_id, r.text) for r in found if r.text == copy] == [(1, copy)]
+    assert {(2, words("b")), (None, words("c")), (3, words("d"))} <= {(r.doc_id, r.text) for r in found}
+    found = corpus_pipeline.decontamination(spark, docs, scratch).collect()
+    assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted((x for x in rows if item not in x[1]), key=str)
