@@ -9,6 +9,7 @@ from motorlake.llm.contamination import measure_contamination
 from motorlake.llm.licenses import scan_licenses
 from motorlake.llm.line_dedup import remove_repeated_lines
 from motorlake.llm.mixture_packing import pack_mixture
+from motorlake.llm.nearest import nearest_vectors
 from motorlake.llm.personal_data import scan_personal_data
 from motorlake.llm.quality_model import score_quality
 from motorlake.llm.repetition import score_repetition
@@ -63,3 +64,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score from a model of the labelled ones."""
     return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
