@@ -102,9 +102,10 @@ def line_windows(source: DataFrame, window: int = WINDOW) -> DataFrame:
 def later_windows(windows: DataFrame) -> DataFrame:
     """Per row with windows that occurred before: their positions.
 
-    The first occurrence of each window is found by partial aggregation, and
-    only windows with a second occurrence are joined back.
+    Only windows with a second occurrence are joined back.  The aggregate and
+    the join read the same exchange, so the texts are cut into windows once.
     """
+    windows = windows.repartition("_hash")
     place = F.struct("_id", "_text_hash", "_at")
     first = windows.groupBy("_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
     repeated = first.where("_first < _last").select("_hash", "_first")
@@ -147,14 +148,19 @@ def _word_runs(marked: DataFrame, text_column: str, window: int, passage: int) -
 
 
 def _repeated_anchors(found: DataFrame) -> DataFrame:
-    """The places of anchors that occur twice or more."""
-    twice = found.groupBy("_hash").agg(F.sum(F.size("_places")).alias("_n")).where("_n > 1").select("_hash")
+    """The places of anchors that occur twice or more.
+
+    The aggregate uses every column, so that it shares the join's exchange.
+    """
+    found, row = found.repartition("_hash"), F.struct("_id", "_text_hash", "_places")
+    ends = found.groupBy("_hash").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+    twice = ends.where((F.col("_first") < F.col("_last")) | (F.size("_first._places") > 1)).select("_hash")
     return found.join(twice, "_hash").select("_id", "_text_hash", "_places")
 
 
 def _later_passages(found: DataFrame) -> DataFrame:
     """The places of passages that occurred before, in an earlier row or in the same one."""
-    row = F.struct("_id", "_text_hash")
+    found, row = found.repartition("_hash"), F.struct("_id", "_text_hash", "_places")
     first = found.groupBy("_hash").agg(F.min(row).alias("_first"))
     again = F.when(row > F.col("_first"), F.col("_places")).otherwise(F.slice("_places", 2, F.size("_places")))
     return found.join(first, "_hash").select("_id", "_text_hash", again.alias("_places")).where(F.size("_places") > 0)
@@ -182,9 +188,13 @@ def remove_repeated_lines(
     are what stands between ASCII white space.  A text with fewer than
     ``window`` written lines and ``passage`` words has no window and stays as
     it is, as do NULL and empty texts.  Equal rows with the same id are one
-    occurrence: both keep the same text.
+    occurrence: both keep the same text.  A row without an id comes before all others.
     """
     docs = docs.drop("n_removed_lines")
+    schema = StructType([*docs.schema.fields, *StructType.fromDDL("n_removed_lines long").fields])
+    at = docs.columns.index(text_column)
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}  # any names may occur in the table
+    docs, id_column, text_column = docs.toDF(*names.values()), names[id_column], names[text_column]
     source = docs.select(*_row_key(id_column, text_column), F.col(f"`{text_column}`").alias("_text"))
     keyed = docs.select("*", *(c.alias(f"_key{i}") for i, c in enumerate(_row_key(id_column, text_column))))
     same = F.col("_key0").eqNullSafe(F.col("_id")) & (F.col("_key1") == F.col("_text_hash"))
@@ -198,8 +208,6 @@ def remove_repeated_lines(
     repeated = _repeated_anchors(_word_runs(marked(lines), text_column, window, passage))
     later = _later_passages(_word_runs(marked(_with_lines(repeated, lines)), text_column, window, passage))
     joined = marked(_with_lines(later, lines)).select(*(F.col(f"`{c}`") for c in docs.columns), "_starts", "_places")
-    schema = StructType([*docs.schema.fields, *StructType.fromDDL("n_removed_lines long").fields])
-    at = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -108,3 +108,11 @@ def test_passages_match_definition(spark):
     found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text.split() for r in found} == want
     assert any(len(want[i]) < len(text.split()) for i, text in rows)
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = [(1, "a\nb\nc", 7, "x"), (2, "a\nb\nc\nd", 8, "y")]
+    docs = spark.createDataFrame(rows, "_id long, _text string, _starts long, _key0 string")
+    docs = docs.withColumn("_places", docs._id).withColumn("_text_hash", docs._id).withColumn("c1", docs._id)
+    found = remove_repeated_lines(docs, "_id", "_text").orderBy("_id").collect()
+    assert [tuple(r) for r in found] == [(1, "a\nb\nc", 7, "x", 1, 1, 1, 0), (2, "d", 8, "y", 2, 2, 2, 3)]
