@@ -33,8 +33,8 @@ def test_every_stage_takes_effect(spark, scratch):
         docs = spark.createDataFrame(out.collect(), schema)
         left[name] = {r.doc_id: r.text for r in docs.collect()}
     assert set(left["quality_rules"]) == {1, 2, 3, 4, 5, 9, None}
-    assert set(left["line_dedup"]) == {1, 2, 3, 4, 5, None} and left["line_dedup"][2] == words("b")
-    assert set(left["near_dedup"]) in ({1, 2, 3, 5, None}, {1, 2, 3, 4, 5, None})
+    assert set(left["line_dedup"]) == {1, 2, 3, 5, None} and left["line_dedup"][2] == words("b")
+    assert set(left["near_dedup"]) == {1, 2, 3, 5, None}
     assert set(left["near_dedup"]) - set(left["decontamination"]) == {5}
     packed = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(left["decontamination"])
@@ -50,3 +50,17 @@ def test_rows_with_shared_or_missing_ids(spark, scratch):
     assert {(2, words("b")), (None, words("c")), (3, words("d"))} <= {(r.doc_id, r.text) for r in found}
     found = corpus_pipeline.decontamination(spark, docs, scratch).collect()
     assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted((x for x in rows if item not in x[1]), key=str)
+
+
+def test_near_copies_leave_no_scraps(spark, scratch):
+    text = [f"w{i}" for i in range(600)]
+    edited = [f"edit{i}" if i % 70 == 60 else w for i, w in enumerate(text)]
+    rest = [f"{words('m')}\n{words('n', 12)}", f"{words('m')}\n{words('o')}"]
+    rows = [(1, " ".join(text)), (2, " ".join(edited)), (3, rest[0]), (4, words("m")), (5, rest[1])]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.withColumn("_row", docs.doc_id).withColumn("_id", docs.doc_id).withColumn("_starts", docs.doc_id)
+    found = corpus_pipeline.line_dedup(spark, docs, scratch)
+    assert found.columns == docs.columns
+    kept = {r.doc_id: r.text for r in found.collect()}
+    assert kept == {1: rows[0][1], 3: rest[0], 5: words("o")}
+    assert corpus_pipeline.near_dedup(spark, docs, scratch).columns == docs.columns
