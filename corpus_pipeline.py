@@ -19,41 +19,56 @@ from motorlake.llm.repetition import keep_unrepetitive
 from motorlake.llm.simhash import near_duplicates
 
 
+#: Words that a text needs after lines were removed from it.
+MIN_WORDS = 20
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are long enough and don't repeat themselves; NULL and empty texts go."""
     return keep_unrepetitive(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines and long passages that an earlier document has; those left without text go.
+    """Documents without lines and long passages that an earlier document has.
 
+    One that loses more than two thirds of its text is a near copy of earlier
+    ones and goes as a whole, as does one that is left with too few words.
     ``n_chars`` is the length of the text that stays.
     """
-    columns = docs.columns
-    kept = remove_repeated_lines(docs).where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(columns)
+    before = _unused_name(docs)
+    kept = remove_repeated_lines(docs.withColumn(before, F.length("text"))).drop("n_removed_lines")
+    length = F.length("text")
+    enough = (3 * length >= F.col(before)) & (F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= MIN_WORDS)
+    kept = kept.where(length.isNull() | (length == F.col(before)) | enough)
+    return kept.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def _unused_name(docs: DataFrame) -> str:
+    """A name that no column of ``docs`` has."""
+    return "_" + max((c for c in docs.columns), key=len)
 
 
-def _with_row_key(docs: DataFrame) -> DataFrame:
+def _with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
     """Rows are told apart by id and text, as ids may be missing or used twice; those with an id sort first."""
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    return docs.withColumn("_row", key)
+    name = _unused_name(docs)
+    return docs.withColumn(name, key), name
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, one row: that with the smallest id."""
-    rows = _with_row_key(docs)
-    groups = near_duplicates(rows, shingle=3, max_bits=2, id_column="_row")
-    later = groups.where("_row <> component_id").select("_row").distinct()
-    return rows.join(later, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
+    """Of each group of near copies, one row: that with the smallest id; one without an id only if all lack it."""
+    rows, key = _with_row_key(docs)
+    groups = near_duplicates(rows, shingle=3, max_bits=2, id_column=key)
+    later = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
+    return rows.join(later, key, "left_anti").dropDuplicates([key]).select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't hold a notable share of benchmark passages."""
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    rows = _with_row_key(docs)
-    found = measure_contamination(rows, benchmark, id_column="_row").where("contaminated")
-    return rows.join(found.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
+    rows, key = _with_row_key(docs)
+    found = measure_contamination(rows, benchmark, id_column=key).where("contaminated")
+    return rows.join(found.select(key).distinct(), key, "left_anti").select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
