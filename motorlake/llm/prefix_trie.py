@@ -40,27 +40,28 @@ ID_RANGE = 1 << 16
 KEY = ["depth", "key1", "key2"]
 
 
-def _running(turns: DataFrame, total: str, value: Column, order: list[Column], combine) -> DataFrame:
-    """``turns`` with a running total over their conversation as ``total``.
+def _running(turns: DataFrame, values: dict[str, Column], add, combine, *order: Column) -> DataFrame:
+    """``turns`` with running totals of ``values`` over their conversation.
 
     Turns are ordered within spans of turn numbers, and the spans' totals
     carry over, so a conversation with most of all turns is spread over tasks.
     """
-    add = getattr(F, "sum" if total == "place" else "bit_xor")
-    turns = turns.withColumn("_value", value)
+    turns = turns.withColumns({f"_{name}": value for name, value in values.items()})
     inside = Window.partitionBy("conv_id", "span").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    spans = turns.groupBy("conv_id", "span").agg(add("_value").alias("_all"))
+    spans = turns.groupBy("conv_id", "span").agg(*(add(f"_{name}").alias(name) for name in values))
     earlier = Window.partitionBy("conv_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.select("conv_id", "span", F.coalesce(add("_all").over(earlier), F.lit(0)).alias("_before"))
-    joined = turns.withColumn("_inside", add("_value").over(inside)).join(spans, ["conv_id", "span"])
-    return joined.withColumn(total, combine(F.col("_inside"), F.col("_before"))).drop("_value", "_inside", "_before")
+    before = [F.coalesce(add(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in values]
+    joined = turns.select("*", *(add(f"_{name}").over(inside).alias(name) for name in values))
+    joined = joined.join(spans.select("conv_id", "span", *before), ["conv_id", "span"])
+    joined = joined.withColumns({name: combine(F.col(name), F.col(f"_before_{name}")) for name in values})
+    return joined.drop(*(x for name in values for x in (f"_{name}", f"_before_{name}")))
 
 
 def numbered_turns(turns: DataFrame, *ties: str) -> DataFrame:
     """``turns (conv_id, turn, ...)`` with their ``place`` in the conversation, from 1; turns without a number come first."""
-    spans = turns.withColumn("span", F.coalesce(F.floor(F.col("turn") / SPAN), F.lit(-(1 << 62))))
-    order = [F.asc_nulls_first("turn"), *(F.col(c) for c in ties)]
-    return _running(spans, "place", F.lit(1), order, lambda a, b: a + b)
+    span = F.coalesce(F.floor(F.col("turn") / SPAN), F.lit(-(1 << 62)))
+    turns = turns.withColumn("span", span).repartition("conv_id", "span")
+    return _running(turns, {"place": F.lit(1)}, F.sum, lambda a, b: a + b, F.asc_nulls_first("turn"), *(F.col(c) for c in ties))
 
 
 def _passages(turns: DataFrame) -> DataFrame:
@@ -72,8 +73,8 @@ def _passages(turns: DataFrame) -> DataFrame:
     )
     rows = numbered_turns(rows, "role", "h1")
     own = [F.xxhash64(F.lit(i), "place", f"h{i}") for i in (1, 2)]
-    for i, mixed in enumerate(own, 1):
-        rows = _running(rows, f"key{i}", mixed, [F.col("place")], lambda a, b: a.bitwiseXOR(b))
+    keys = dict(zip(("key1", "key2"), own))
+    rows = _running(rows, keys, F.bit_xor, lambda a, b: a.bitwiseXOR(b), F.col("place"))
     before = [F.col(f"key{i}").bitwiseXOR(mixed).alias(f"before{i}") for i, mixed in enumerate(own, 1)]
     return rows.select("conv_id", F.col("place").alias("depth"), "key1", "key2", *before, "words")
 
@@ -178,7 +179,10 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, names: list[str]) -> Data
     nodes = nodes.select("*", F.lit(root.depth).alias("top_depth"), F.lit(root.conv_id).alias("top"), *(F.lit(0).cast("long").alias(s) for s in sums))
     settled, rest = [], []
     while True:
-        large = nodes.groupBy(*top).agg(F.max("weight").alias("all")).where(F.col("all") > small)
+        large = nodes.groupBy(*top).agg(F.max("weight").alias("all")).where(F.col("all") > small).checkpoint()
+        if large.isEmpty():
+            rest.append(nodes)
+            break
         parts = nodes.join(F.broadcast(large), top, "left")
         rest.append(parts.where("all IS NULL"))
         parts = parts.where("all IS NOT NULL")
@@ -190,8 +194,6 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, names: list[str]) -> Data
         is_centroid = (F.col("depth") == F.col("c.depth")) & (F.col("conv_id") == F.col("c.conv_id"))
         below = F.coalesce((F.col("depth") > F.col("c.depth")) & (F.col("parent") == F.col("c.conv_id")), F.lit(False))
         parts = parts.select("*", above.alias("above"), is_centroid.alias("is_centroid"), below.alias("below")).checkpoint()
-        if parts.isEmpty():
-            break
         found = parts.where("below OR is_centroid").groupBy(*top).agg(*(F.sum(n).alias(f"all_{n}") for n in names))
         parts = parts.join(F.broadcast(found), top)
         parts = parts.withColumns({s: F.col(s) + F.when(F.col("above"), F.col(f"all_{n}")).otherwise(0) for s, n in zip(sums, names)})
@@ -202,7 +204,7 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, names: list[str]) -> Data
             F.when(F.col("below"), F.col("c.depth") + 1).otherwise(F.col("top_depth")).alias("top_depth"),
             F.when(F.col("below"), F.col("node")).otherwise(F.col("top")).alias("top"), *sums,
         )
-    within = reduce(DataFrame.unionByName, (r.select(*rest[0].columns) for r in rest))
+    within = reduce(DataFrame.unionByName, (r.select(*nodes.columns) for r in rest))
     return reduce(DataFrame.union, [*settled, _small_components(within, names)])
 
 
