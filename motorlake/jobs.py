@@ -19,6 +19,8 @@ from motorlake.operators import listings as L
 from motorlake.operators import loads as LD
 from motorlake.operators import market as M
 from motorlake.operators import profile as P
+from motorlake.operators import reposts
+from motorlake.operators import spelling
 from motorlake.operators import summary as S
 from motorlake.sources.raw_store import stamp_lineage as stamp
 from motorlake.sources.tables import prepare_session, read_raw_listings, read_table
@@ -348,3 +350,18 @@ def active_ads_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def underpriced_ads(spark: SparkSession, folder: str) -> DataFrame:
     return M.underpriced_ads(_clean(spark, folder))
+
+
+# Ads of a partner site --------------------------------------------------
+
+
+def reposted_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner ads that offer one vehicle again with a reworded description."""
+    prepare_session(spark)
+    return reposts.reposted_vehicles(read_table(spark, folder, "partner_ads"))
+
+
+def canonical_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual spelling of each brand and model that partner ads name."""
+    prepare_session(spark)
+    return spelling.canonical_models(read_table(spark, folder, "partner_ads"), _raw(spark, folder))
