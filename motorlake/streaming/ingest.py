@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from motorlake.sources.landing import refuse_hidden_files
 from motorlake.sources.loader import load_files
 
 BINARY_FILE_SCHEMA = T.StructType(
@@ -73,10 +74,16 @@ def start_stream_ingest(
     available_now: bool = False,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Start ingesting new landing files into the raw table."""
+    """Start ingesting new landing files into the raw table.
+
+    Files whose names start with ``_`` or ``.`` can't be read; the start, or
+    the next batch, fails with their names instead of passing over them.
+    """
+    refuse_hidden_files(spark, landing, "*.csv")
     files = landing_file_stream(spark, landing, max_files=max_files)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        refuse_hidden_files(spark, landing, "*.csv")
         ingest_batch(batch, raw_path, stream_name, batch_id)
 
     writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)

@@ -225,3 +225,11 @@ def test_old_files_are_ingested(spark, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert read_raw_table(spark, raw_path).count() == 2
+
+
+def test_hidden_exports_are_refused(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "_x.csv").write_text("URL\nhttps://example.test/1\n")
+    with pytest.raises(ValueError, match="_x.csv"):
+        ingest.start_stream_ingest(spark, str(landing), str(tmp_path / "raw"), str(tmp_path / "ckpt"), "s", available_now=True)
