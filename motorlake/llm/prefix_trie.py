@@ -32,7 +32,7 @@ from motorlake.llm.components import ensure_checkpoint_folder
 #: Turn numbers of one conversation that are put in order together.
 SPAN = 1024
 #: Components of at most this weight are added up in one task ...
-SMALL = 1 << 14
+SMALL = 1 << 17
 #: ... or of this share of all weight, so that no more than so many are larger and their list can be broadcast.
 MOST_LARGE = 100_000
 #: Conversation ids written out together for a node's digest.
@@ -41,7 +41,7 @@ KEY = ["depth", "key1", "key2"]
 
 
 def _running(turns: DataFrame, values: dict[str, Column], add, combine, *order: Column) -> DataFrame:
-    """``turns`` with running totals of ``values`` over their conversation.
+    """``turns`` with running totals of ``values`` over their conversation, and the whole totals as ``all_``.
 
     Turns are ordered within spans of turn numbers, and the spans' totals
     carry over, so a conversation with most of all turns is spread over tasks.
@@ -49,8 +49,10 @@ def _running(turns: DataFrame, values: dict[str, Column], add, combine, *order:
     turns = turns.withColumns({f"_{name}": value for name, value in values.items()})
     inside = Window.partitionBy("conv_id", "span").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     spans = turns.groupBy("conv_id", "span").agg(*(add(f"_{name}").alias(name) for name in values))
-    earlier = Window.partitionBy("conv_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("conv_id")
+    earlier = whole.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     before = [F.coalesce(add(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in values]
+    before += [add(name).over(whole).alias(f"all_{name}") for name in values]
     joined = turns.select("*", *(add(f"_{name}").over(inside).alias(name) for name in values))
     joined = joined.join(spans.select("conv_id", "span", *before), ["conv_id", "span"])
     joined = joined.withColumns({name: combine(F.col(name), F.col(f"_before_{name}")) for name in values})
@@ -58,7 +60,10 @@ def _running(turns: DataFrame, values: dict[str, Column], add, combine, *order:
 
 
 def numbered_turns(turns: DataFrame, *ties: str) -> DataFrame:
-    """``turns (conv_id, turn, ...)`` with their ``place`` in the conversation, from 1; turns without a number come first."""
+    """``turns (conv_id, turn, ...)`` with their ``place`` in the conversation, from 1, and its number of turns as ``all_place``.
+
+    Turns without a number come first.
+    """
     span = F.coalesce(F.floor(F.col("turn") / SPAN), F.lit(-(1 << 62)))
     turns = turns.withColumn("span", span).repartition("conv_id", "span")
     return _running(turns, {"place": F.lit(1)}, F.sum, lambda a, b: a + b, F.asc_nulls_first("turn"), *(F.col(c) for c in ties))
@@ -76,7 +81,7 @@ def _passages(turns: DataFrame) -> DataFrame:
     keys = dict(zip(("key1", "key2"), own))
     rows = _running(rows, keys, F.bit_xor, lambda a, b: a.bitwiseXOR(b), F.col("place"))
     before = [F.col(f"key{i}").bitwiseXOR(mixed).alias(f"before{i}") for i, mixed in enumerate(own, 1)]
-    return rows.select("conv_id", F.col("place").alias("depth"), "key1", "key2", *before, "words")
+    return rows.select("conv_id", F.col("place").alias("depth"), F.col("all_place").alias("length"), "key1", "key2", *before, "words")
 
 
 def id_digests(ends: DataFrame) -> DataFrame:
@@ -167,7 +172,8 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, names: list[str]) -> Data
     ``nodes`` has ``depth, conv_id, parent_conv_id``, the values, and a
     ``weight`` that is the sum of positive whole numbers over the subtree.
     ``paths (conv_id, depth, node, parent)`` names the node at each depth of
-    the conversation that a node is named by.
+    the conversation that a node is named by; it is only read for components
+    too large for one task.
     """
     total = nodes.agg(F.max("weight")).first()[0] or 0
     small = max(SMALL, total // MOST_LARGE)
@@ -177,7 +183,7 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, names: list[str]) -> Data
     if root is None:
         return nodes.select("depth", "conv_id", *names)
     nodes = nodes.select("*", F.lit(root.depth).alias("top_depth"), F.lit(root.conv_id).alias("top"), *(F.lit(0).cast("long").alias(s) for s in sums))
-    settled, rest = [], []
+    settled, rest, steps = [], [], None
     while True:
         large = nodes.groupBy(*top).agg(F.max("weight").alias("all")).where(F.col("all") > small).checkpoint()
         if large.isEmpty():
@@ -189,7 +195,8 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, names: list[str]) -> Data
         above = F.col("weight") * 2 >= F.col("all")
         centroids = parts.where(above).groupBy(*top).agg(F.min(F.struct("weight", "depth", "conv_id")).alias("c"))
         parts = parts.join(F.broadcast(centroids), top)
-        steps = paths.select(F.col("conv_id").alias("_conv"), F.col("depth").alias("_depth"), "node", "parent")
+        if steps is None:
+            steps = paths.select(F.col("conv_id").alias("_conv"), F.col("depth").alias("_depth"), "node", "parent").checkpoint()
         parts = parts.join(steps, (F.col("conv_id") == F.col("_conv")) & (F.col("_depth") == F.col("c.depth") + 1), "left")
         is_centroid = (F.col("depth") == F.col("c.depth")) & (F.col("conv_id") == F.col("c.conv_id"))
         below = F.coalesce((F.col("depth") > F.col("c.depth")) & (F.col("parent") == F.col("c.conv_id")), F.lit(False))
@@ -226,34 +233,29 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """
     ensure_checkpoint_folder(turns.sparkSession)
     rows = _passages(turns).checkpoint()
-    ids = rows.where("depth = 1").select("conv_id")
+    ids = rows.where("depth = 1").select("conv_id", F.lit(False).alias("turnless"))
     if conversations is not None:
-        turnless = conversations.select(F.col("conv_id").cast(ids.schema[0].dataType)).where("conv_id IS NOT NULL").distinct()
-        turnless = turnless.join(ids, "conv_id", "left_anti").checkpoint()
-        ids = ids.union(turnless)
+        ids = ids.union(conversations.where("conv_id IS NOT NULL").select("conv_id", F.lit(True)))
+        ids = ids.groupBy("conv_id").agg(F.min("turnless").alias("turnless")).checkpoint()
     root, n_convs = ids.agg(F.min("conv_id"), F.count("*")).first()
 
-    last = rows.groupBy("conv_id").agg(F.max(F.struct(*KEY)).alias("end")).select("conv_id", "end.*")
-    ends = last if conversations is None else last.union(turnless.select("conv_id", *(F.lit(0).cast("long").alias(c) for c in KEY)))
-    distinct = last.groupBy(*KEY).agg(F.min("conv_id").alias("conv_id")).select("conv_id", F.col("depth").alias("length"))
-    marked = rows.join(distinct, "conv_id", "left").withColumn("weight", F.col("length") - F.col("depth") + 1).checkpoint()
-    nodes = marked.groupBy(*KEY).agg(
-        F.min("conv_id").alias("node"), F.count("*").alias("n_convs"), F.sum("weight").alias("weight"),
+    zero = F.lit(0).cast("long")
+    nodes = rows.groupBy(*KEY).agg(
+        F.min("conv_id").alias("node"), F.count("*").alias("n_convs"), F.sum(F.col("length") - F.col("depth") + 1).alias("weight"),
         *(F.min(c).alias(c) for c in ("before1", "before2", "words")),
     ).checkpoint()
     parents = nodes.select((F.col("depth") + 1).alias("depth"), F.col("key1").alias("before1"), F.col("key2").alias("before2"), F.col("node").alias("parent"))
     first = nodes.where("depth = 1").withColumn("parent", F.lit(root))
     deeper = nodes.where("depth > 1").join(parents, ["depth", "before1", "before2"])
-    nodes = first.unionByName(deeper).drop("before1", "before2")
-    zero = F.lit(0).cast("long")
     top = nodes.where("depth = 1").agg(F.sum("weight").alias("weight")).where(F.lit(root).isNotNull()).select(
         *(zero.alias(c) for c in KEY), F.lit(root).alias("node"), F.lit(n_convs).alias("n_convs"),
         (F.coalesce("weight", zero) + 1).alias("weight"), zero.alias("words"), F.lit(None).cast("long").alias("parent"),
     )
-    nodes = nodes.select(*top.columns).union(top).checkpoint()
+    nodes = first.unionByName(deeper).select(*top.columns).union(top).checkpoint()
 
+    ends = rows.where("depth = length").select(*KEY, "conv_id").union(ids.where("turnless").select(zero, zero, zero, "conv_id"))
     children = nodes.where("depth > 0").groupBy((F.col("depth") - 1).alias("depth"), F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    nodes = nodes.join(children, ["depth", "node"], "left").join(id_digests(ends), KEY, "left").select(
+    nodes = nodes.join(id_digests(ends), KEY, "left").join(children, ["depth", "node"], "left").select(
         F.col("node").alias("conv_id"), *KEY, F.col("parent").alias("parent_conv_id"), "n_convs", "weight",
         F.coalesce("n_children", zero).alias("n_children"),
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
@@ -261,7 +263,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"),
     ).checkpoint()
     named = nodes.where("depth > 0").select(*KEY, F.col("conv_id").alias("node"), F.col("parent_conv_id").alias("parent"))
-    paths = marked.where("length IS NOT NULL").join(named, KEY).select("conv_id", "depth", "node", "parent").checkpoint()
+    namesakes = rows.join(named.select(F.col("node").alias("conv_id")).distinct(), "conv_id", "left_semi")
+    paths = namesakes.select("conv_id", *KEY).join(named, KEY).select("conv_id", "depth", "node", "parent")
     names = ["n_leaves", "saved_tokens"]
     totals = subtree_totals(nodes.select("depth", "conv_id", "parent_conv_id", "weight", *names), paths, names)
     return nodes.drop(*names).join(totals, ["depth", "conv_id"]).select(

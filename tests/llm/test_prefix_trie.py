@@ -55,7 +55,7 @@ def sample():
     return turns + [(802, 0, "a", "x"), (802, 0, "a", "x"), (803, 1, "u", "wide " * 200_000)]
 
 
-@pytest.mark.parametrize("small", [1, 40, 1 << 14])
+@pytest.mark.parametrize("small", [1, 40, 1 << 17])
 def test_equals_plain_trie(spark, monkeypatch, small):
     monkeypatch.setattr(P, "SMALL", small)
     monkeypatch.setattr(P, "SPAN", 16)
