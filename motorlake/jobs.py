@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from motorlake.functions.cleansing import keep_first_segment, standardize_whitespace
 from motorlake.operators import checks as K
 from motorlake.operators import enrich as E
+from motorlake.operators import expected_price as X
 from motorlake.operators import history as H
 from motorlake.operators import listings as L
 from motorlake.operators import loads as LD
@@ -365,3 +366,8 @@ def canonical_models(spark: SparkSession, folder: str) -> DataFrame:
     """The usual spelling of each brand and model that partner ads name."""
     prepare_session(spark)
     return spelling.canonical_models(read_table(spark, folder, "partner_ads"), _raw(spark, folder))
+
+
+def expected_price(spark: SparkSession, folder: str) -> DataFrame:
+    """What each ad's vehicle should cost by its model, age and distance driven."""
+    return X.expected_price(H.latest_listing_per_ad(_clean(spark, folder)))
