@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from motorlake.functions.cleansing import keep_first_segment, standardize_whitespace
 from motorlake.operators import checks as K
+from motorlake.operators import dependencies as D
 from motorlake.operators import enrich as E
 from motorlake.operators import expected_price as X
 from motorlake.operators import history as H
@@ -371,3 +372,13 @@ def canonical_models(spark: SparkSession, folder: str) -> DataFrame:
 def expected_price(spark: SparkSession, folder: str) -> DataFrame:
     """What each ad's vehicle should cost by its model, age and distance driven."""
     return X.expected_price(H.latest_listing_per_ad(_clean(spark, folder)))
+
+
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle columns that determine others; replayed rows count once."""
+    return D.column_dependencies(_clean(spark, folder).dropDuplicates([L.ROW_ID]))
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard figures for every combination of filters."""
+    return S.dashboard_cube(_clean(spark, folder))

@@ -179,3 +179,23 @@ def recent_listings_by_area(clean: DataFrame, as_of: dt.date | str) -> DataFrame
     return recent.groupBy("area").agg(
         F.count(F.lit(1)).alias("recent_listings"), F.count_distinct("url").alias("recent_ads")
     )
+
+
+def dashboard_cube(clean: DataFrame) -> DataFrame:
+    """Listings, distinct ads and average price for each choice of the filters area, brand, condition and month.
+
+    ``filters`` names those in use; the others are NULL.  Rows are first summed
+    up per ad and filter values, so the sixteen choices multiply these sums
+    and not the listings.
+    """
+    by = ["area", "brand", "condition", "month"]
+    month = F.trunc(F.to_date("posted_on"), "month").alias("month")
+    sums = [F.count("*").alias("listings"), F.count("price").alias("priced"), F.sum(F.col("price").cast("long")).alias("total")]
+    per_ad = clean.select("area", "brand", "condition", month, "url", "price").groupBy(*by, "url").agg(*sums)
+    return per_ad.cube(*by).agg(
+        F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in by)).alias("filters"),
+        F.sum("listings").alias("listings"),
+        F.count_distinct("url").alias("ads"),
+        F.sum("priced").alias("priced"),
+        (F.sum("total") / F.nullif(F.sum("priced"), F.lit(0))).alias("avg_price"),
+    ).select("filters", *by, "listings", "ads", "priced", "avg_price")
