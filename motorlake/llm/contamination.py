@@ -1,25 +1,27 @@
-"""Finding benchmark passages in a corpus with a distributed positional index.
-
-A benchmark item is searched in windows of ``window`` words.  The rarest term
-of each window, by its frequency in the corpus, is its anchor; neighbouring
-windows mostly share one.  The index holds the corpus postings of all anchors:
-document, position, and the words around it.  An anchor's place in its item
-tells where every other term of the item must stand, so the other terms' lists
-are intersected at that offset, and the run of agreeing words around the anchor
-is the match.  Everything is built-in column functions.
+"""Finding benchmark passages in a corpus with a stored positional index.
+
+The index holds one posting for each place where the corpus has a word of the
+benchmark: term, document and position.  A passage is searched from its rarest
+terms on.  Their postings, less the term's own place in the item, tell where
+the item would have to begin; only beginnings on which two rare terms of one
+window agree are looked at further.  There the lists of the other terms are
+intersected too, and each unbroken run of a window's length is a match.
+Everything is built-in column functions, and no text is exchanged.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.llm.components import ensure_checkpoint_folder
 
-#: Anchors are broadcast up to this many rows, and joined by a shuffle beyond.
+#: Tables of benchmark terms are broadcast up to this many rows.
 BROADCAST_ROWS = 200_000
-#: Words of a text that are indexed together; a posting copies words of its own stretch only.
-STRETCH = 512
+#: Documents are sifted by this many hash values at most before their postings are exchanged.
+SLOTS = 1 << 21
 
 
 def words_column(text: Column) -> Column:
@@ -30,46 +32,60 @@ def words_column(text: Column) -> Column:
     return F.filter(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
 
 
-def _around(words: Column, place: Column, reach: int) -> tuple[Column, Column]:
-    """Up to ``reach`` words before a place counted from 0, nearest first, and as many after it."""
-    before = F.slice(words, F.greatest(place - reach, F.lit(0)) + 1, F.least(place, F.lit(reach)))
-    return F.reverse(before), F.slice(words, place + 2, reach)
-
+def store_postings(docs: DataFrame, terms: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Where the corpus has the words in ``terms (term)``: ``(doc, term, place)``, written to the shared folder.
 
-def _agreeing(left: Column, right: Column) -> Column:
-    """How many words two lists have in common from their starts."""
-    same = F.zip_with(left, right, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    first_other = F.array_position(same, F.lit(False))
-    return F.when(first_other > 0, first_other - 1).otherwise(F.size(same)).cast("int")
+    ``doc`` is the id with the text's hash, as ids may be missing or used
+    twice.  If there are too many terms to broadcast, every word is indexed.
+    """
+    spark = docs.sparkSession
+    ensure_checkpoint_folder(spark)
+    key = F.struct(F.col(f"`{id_column}`").alias("id"), F.xxhash64(F.col(f"`{text_column}`")).alias("text_hash"))
+    texts = docs.select(key.alias("doc"), words_column(F.col(f"`{text_column}`")).alias("words"))
+    postings = texts.select("doc", F.posexplode("words").alias("place", "term"))
+    if terms.count() <= BROADCAST_ROWS:
+        postings = postings.join(F.broadcast(terms), "term", "left_semi")
+    path = f"{spark.sparkContext.getCheckpointDir()}/postings-{uuid.uuid4().hex}"
+    postings.select("doc", "term", "place").write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def stretches(docs: DataFrame, id_column: str, text_column: str, window: int) -> DataFrame:
-    """The words of every text in stretches that overlap by a window on both sides."""
-    words = docs.select(
-        F.col(f"`{id_column}`").alias("_doc"),
-        F.xxhash64(F.col(f"`{text_column}`")).alias("_text_hash"),
-        words_column(F.col(f"`{text_column}`")).alias("_words"),
-    )
-    starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - 1, F.lit(0)), F.lit(STRETCH))
-    cut = F.transform(
-        starts,
-        lambda s: F.struct(
-            s.alias("from"),
-            F.greatest(s - window, F.lit(0)).alias("first"),
-            F.slice("_words", F.greatest(s - window, F.lit(0)) + 1, F.least(s, F.lit(window)) + STRETCH + window).alias("words"),
-        ),
-    )
-    return words.select("_doc", "_text_hash", F.size("_words").alias("_n_words"), F.explode(cut).alias("_part")).select(
-        "_doc", "_text_hash", "_n_words", "_part.*"
+def _rare_terms(terms: DataFrame, postings: DataFrame, window: int) -> DataFrame:
+    """The two rarest terms of every window, by their frequency in the corpus: ``(passage, need, at, term)``."""
+    frequency = postings.groupBy("term").agg(F.count("*").alias("count"))
+    counted = terms.join(frequency, "term", "left").select(
+        "passage", "size", "at", F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "at").alias("rarity")
     )
+    ahead = Window.partitionBy("passage").orderBy("at").rowsBetween(0, window - 1)
+    windows = counted.withColumn("window", F.collect_list("rarity").over(ahead))
+    windows = windows.where(F.col("at") <= F.greatest(F.col("size") - window, F.lit(0)))
+    rarest = F.explode(F.slice(F.array_sort("window"), 1, 2)).alias("rare")
+    return windows.select("passage", F.least("size", F.lit(window)).alias("need"), rarest).select(
+        "passage", "need", "rare.at", "rare.term"
+    ).distinct()
 
 
-def item_windows(items: DataFrame, window: int) -> DataFrame:
-    """Each term of each window of each item; a shorter item is one window."""
-    words = items.select("_item", "_text", words_column(F.col("_text")).alias("_words")).where(F.size("_words") > 0)
-    starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - window, F.lit(0)))
-    windows = words.select("*", F.explode(starts).alias("_start"))
-    return windows.select("*", F.posexplode(F.slice("_words", F.col("_start") + 1, window)).alias("_at", "_term"))
+def _beginnings(postings: DataFrame, rare: DataFrame, window: int) -> DataFrame:
+    """Rare terms that stand in a document as they do in a passage, with another one of the same window.
+
+    ``begin`` is where the passage's first word would be.
+    """
+    placed = postings.join(rare, "term").select("doc", "passage", "need", (F.col("place") - F.col("at")).alias("begin"), "at")
+    same = Window.partitionBy("doc", "passage", "begin").orderBy("at")
+    gap = F.least(F.col("at") - F.lag("at").over(same), F.lead("at").over(same) - F.col("at"))
+    return placed.distinct().withColumn("gap", gap).where((F.col("gap") < window) | (F.col("need") == 1)).drop("gap")
+
+
+def _intersect(postings: DataFrame, begun: DataFrame, terms: DataFrame, window: int) -> DataFrame:
+    """All terms within a window of those in ``begun`` that stand at their places too."""
+    steps = F.explode(F.sequence(F.col("at") - (window - 1), F.col("at") + (window - 1)))
+    wanted = begun.select("doc", "passage", "need", "begin", steps.alias("at")).distinct()
+    wanted = wanted.join(terms.select("passage", "at", "term"), ["passage", "at"])
+    wanted = wanted.withColumn("place", F.col("begin") + F.col("at"))
+    slot = F.pmod(F.xxhash64("doc"), F.lit(SLOTS)).alias("slot")
+    slots = F.broadcast(begun.select(slot).distinct())
+    sifted = postings.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")
+    return sifted.join(wanted, ["place", "doc", "term"]).select("doc", "passage", "need", "begin", "at").distinct()
 
 
 def find_phrases(
@@ -82,64 +98,39 @@ def find_phrases(
 ) -> DataFrame:
     """Places where documents hold a window of an item, or come near to it.
 
-    One row per anchor found: the document, its text's hash, the item, the
-    first and last word of the match, and ``exact``.  Where the words in
-    agreement are no whole window but at least three in four of those around
-    the anchor stand at their offsets, the row is a proximity match.
+    One row per match: the document, its text's hash, the item, the first and
+    last word, and ``exact``.  An exact match is a run of words as long as a
+    window or longer.  A proximity match is a window with three in four of
+    its words, two of its rarest ones among them, at their places.  Items
+    without an id or without words are left out.
     """
     ensure_checkpoint_folder(docs.sparkSession)
-    items = benchmark.select(F.col(f"`{item_column}`").cast("string").alias("_item"), F.col(f"`{text_column}`").alias("_text"))
-    terms = item_windows(items.where("_item is not null").distinct(), window).checkpoint()
-    vocabulary = terms.select("_term").distinct()
-    if terms.count() <= BROADCAST_ROWS:
-        vocabulary = F.broadcast(vocabulary)
-    corpus = docs.select(F.explode(words_column(F.col(f"`{text_column}`"))).alias("_term"))
-    frequency = corpus.join(vocabulary, "_term").groupBy("_term").agg(F.count("*").alias("_count"))
-
-    rarest = F.min_by("_at", F.struct(F.coalesce("_count", F.lit(0)), "_term", "_at"))
-    anchors = (
-        terms.join(frequency, "_term", "left")
-        .groupBy("_item", "_text", "_start")
-        .agg(rarest.alias("_at"), F.first("_words").alias("_words"))
-        .select("_item", "_words", (F.col("_start") + F.col("_at")).alias("_place"))
-        .distinct()
-    )
-    before, after = _around(F.col("_words"), F.col("_place"), window - 1)
-    anchors = anchors.select(
-        F.get("_words", F.col("_place")).alias("_term"),
-        "_item",
-        before.alias("_item_before"),
-        after.alias("_item_after"),
-        F.least(F.size("_words"), F.lit(window)).alias("_need"),
-    ).checkpoint()
-    if anchors.count() <= BROADCAST_ROWS:
-        anchors = F.broadcast(anchors)
-
-    postings = stretches(docs, id_column, text_column, window).select("*", F.posexplode("words").alias("_i", "_term"))
-    postings = postings.where((F.col("first") + F.col("_i")).between(F.col("from"), F.col("from") + STRETCH - 1))
-    before, after = _around(F.col("words"), F.col("_i"), window - 1)
-    hits = postings.join(anchors, "_term").select(
-        "_doc",
-        "_text_hash",
-        "_item",
-        "_need",
-        (F.col("first") + F.col("_i")).alias("_place"),
-        _agreeing(before, F.col("_item_before")).alias("_left"),
-        _agreeing(after, F.col("_item_after")).alias("_right"),
-        *(
-            F.size(F.filter(F.zip_with(a, F.col(b), lambda x, y: x == y), lambda same: same)).alias(c)
-            for a, b, c in ((before, "_item_before", "_near_left"), (after, "_item_after", "_near_right"))
-        ),
-        (F.size("_item_before") + F.size("_item_after") + 1).alias("_around"),
+    items = benchmark.select(F.col(f"`{item_column}`").cast("string").alias("item"), words_column(F.col(f"`{text_column}`")).alias("words"))
+    items = items.where(F.col("item").isNotNull() & (F.size("words") > 0)).distinct()
+    items = items.withColumn("passage", F.monotonically_increasing_id()).checkpoint()
+    terms = items.select("passage", F.size("words").alias("size"), F.posexplode("words").alias("at", "term"))
+    postings = store_postings(docs, terms.select("term").distinct(), id_column, text_column)
+
+    rare = _rare_terms(terms, postings, window).checkpoint()
+    if rare.count() <= BROADCAST_ROWS:
+        rare = F.broadcast(rare)
+    begun = _beginnings(postings, rare, window).checkpoint()
+    hits = _intersect(postings, begun, terms, window)
+
+    aligned = Window.partitionBy("doc", "passage", "begin").orderBy("at")
+    hits = hits.withColumn("run", F.col("at") - F.row_number().over(aligned))
+    ahead = aligned.rangeBetween(0, window - 1)
+    hits = hits.withColumn("near", 4 * F.count("*").over(ahead) >= 3 * F.col("need"))
+    runs = hits.groupBy("doc", "passage", "begin", "run", "need").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.max("near").alias("near")
     )
-    exact = F.col("_left") + F.col("_right") + 1 >= F.col("_need")
-    near = 4 * (F.col("_near_left") + F.col("_near_right") + 1) >= 3 * F.col("_around")
-    return hits.where(exact | near).select(
-        "_doc",
-        "_text_hash",
-        "_item",
-        (F.col("_place") - F.col("_left")).alias("first_word"),
-        (F.col("_place") + F.col("_right")).alias("last_word"),
+    exact = F.col("last") - F.col("first") + 1 >= F.col("need")
+    return runs.where(exact | F.col("near")).join(items.select("passage", "item"), "passage").select(
+        F.col("doc.id").alias("_doc"),
+        F.col("doc.text_hash").alias("_text_hash"),
+        F.col("item").alias("_item"),
+        (F.col("begin") + F.col("first")).alias("first_word"),
+        (F.col("begin") + F.col("last")).alias("last_word"),
         exact.alias("exact"),
     )
 
@@ -160,6 +151,7 @@ def measure_contamination(
     by commas, and ``n_near_items`` counts items that only come near.  A
     document is contaminated from ``least_percent`` of its words on.  NULL and
     empty texts have no words and are clean; equal rows get equal results.
+    Benchmark items without an id are ignored.
     """
     docs = docs.select(F.col(f"`{id_column}`"), F.col(f"`{text_column}`"))
     # Both the words and the items are counted from the matches: keep them rather than search twice.

@@ -33,7 +33,7 @@ def by_definition(text, items, window):
 @pytest.mark.parametrize("limit", [0, 100_000])
 def test_matches_definition(spark, monkeypatch, limit):
     monkeypatch.setattr(contamination, "BROADCAST_ROWS", limit)
-    monkeypatch.setattr(contamination, "STRETCH", 16)
+    monkeypatch.setattr(contamination, "SLOTS", 16)
     rng = random.Random(8)
     letters = [*"abcdefgh", "É", "x1"]
     items = [(i, " ".join(rng.choice(letters) for _ in range(rng.choice([1, 2, 5, 9, 14])))) for i in range(25)]
