@@ -1,8 +1,10 @@
 """A stored price history that takes in loads as they arrive, in any order.
 
 The folder holds one price per ad and load, partitioned by load, and numbered
-versions of the history.  Merging a load replaces its prices and makes the
-versions of the ads anew that it has or had.
+versions of the history.  Merging a load replaces its prices and writes the
+history of the ads anew that it has or had, and of no others; readers take
+each ad's newest.  Now and then a version is written whole, so that readers
+never put together more than a few parts.
 """
 
 from __future__ import annotations
@@ -14,6 +16,11 @@ from motorlake.operators.history import load_prices, merge_price_history, price_
 from motorlake.operators.listings import LOAD_ID
 from motorlake.sources.raw_store import replace_load
 
+#: Every so many versions the whole history is written.
+WHOLE_EVERY = 16
+
+HISTORY_SCHEMA = "url string, valid_from_load string, valid_to_load string, price int, is_current boolean"
+
 
 def _prices(spark: SparkSession, folder: str) -> DataFrame:
     points = spark.read.schema(f"url string, price int, {LOAD_ID} string").parquet(f"{folder}/prices")
@@ -26,8 +33,25 @@ def start_price_history(clean: DataFrame, folder: str) -> DataFrame:
     # Hot loads are split over several files.
     points = load_prices(clean).drop("_order").hint("rebalance", LOAD_ID)
     points.write.partitionBy(LOAD_ID).parquet(f"{folder}/prices")
-    price_versions(_prices(spark, folder)).write.parquet(f"{folder}/version=0")
-    return spark.read.parquet(f"{folder}/version=0")
+    price_versions(_prices(spark, folder)).write.parquet(f"{folder}/versions/version=0")
+    return read_price_history(spark, folder, 0)
+
+
+def _parts(spark: SparkSession, folder: str, kind: str, schema: str, versions: range) -> DataFrame:
+    reader = spark.read.schema(f"{schema}, version int").option("basePath", f"{folder}/{kind}")
+    return reader.parquet(*(f"{folder}/{kind}/version={n}" for n in versions))
+
+
+def read_price_history(spark: SparkSession, folder: str, version: int) -> DataFrame:
+    """The history as it was after merge number ``version``; 0 is the one that was started with."""
+    whole = version - version % WHOLE_EVERY
+    history = _parts(spark, folder, "versions", HISTORY_SCHEMA, range(whole, version + 1))
+    if version == whole:
+        return history.drop("version")
+    changed = _parts(spark, folder, "changed", "url string", range(whole + 1, version + 1))
+    newest = changed.groupBy("url").agg(F.max("version").alias("_newest"))
+    current = F.col("version") == F.coalesce("_newest", F.lit(whole))
+    return history.join(newest, "url", "left").where(current).drop("version", "_newest")
 
 
 def merge_loads(clean: DataFrame, load_ids: list[str], folder: str, version: int) -> DataFrame:
@@ -40,15 +64,18 @@ def merge_loads(clean: DataFrame, load_ids: list[str], folder: str, version: int
     points = load_prices(clean.where(F.col(LOAD_ID).isin(load_ids))).drop("_order")
     # A row without an ad makes sure that each load's partition is replaced.
     marks = spark.createDataFrame([(None, None, i) for i in load_ids], f"url string, price int, {LOAD_ID} string")
-    changed = f"{folder}/changed={version}"
+    changed = f"{folder}/changed/version={version}"
     before = _prices(spark, folder).where(F.col(LOAD_ID).isin(load_ids))
     points.select("url").union(before.select("url")).distinct().write.mode("append").parquet(changed)
     rows = points.select("url", "price", LOAD_ID).union(marks)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_ID).parquet(f"{folder}/prices")
-    history = spark.read.parquet(f"{folder}/version={version - 1}")
-    merged = merge_price_history(history, _prices(spark, folder), spark.read.parquet(changed))
-    merged.write.mode("overwrite").parquet(f"{folder}/version={version}")
-    return spark.read.parquet(f"{folder}/version={version}")
+    ads = spark.read.schema("url string").parquet(changed).where("url is not null").distinct()
+    if version % WHOLE_EVERY:
+        merged = price_versions(_prices(spark, folder).join(ads, "url", "left_semi"))
+    else:
+        merged = merge_price_history(read_price_history(spark, folder, version - 1), _prices(spark, folder), ads)
+    merged.write.mode("overwrite").parquet(f"{folder}/versions/version={version}")
+    return read_price_history(spark, folder, version)
 
 
 def withdraw_load(spark: SparkSession, load_id: str, tables: list[str], folder: str, version: int) -> DataFrame:

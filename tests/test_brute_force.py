@@ -275,10 +275,12 @@ def test_price_sequences_do_not_depend_on_spans(spark, folder, monkeypatch, seco
     clean.unpersist()
 
 
-def test_late_and_corrected_loads_equal_a_rebuild(spark, scratch):
+@pytest.mark.parametrize("whole_every", [1, 2, 16])
+def test_late_and_corrected_loads_equal_a_rebuild(spark, scratch, monkeypatch, whole_every):
     from motorlake.operators import history as H
     from motorlake.plans import price_history as P
 
+    monkeypatch.setattr(P, "WHOLE_EVERY", whole_every)
     rows = [(u, f"{load}.0", p) for load, prices in enumerate([(5, 7), (5, 7), (4, 7), (5, None), (5, 6)]) for u, p in zip("ab", prices)]
     clean = spark.createDataFrame(rows, "url string, _load_id string, price int")
     P.start_price_history(clean.where("_load_id not in ('2.0', '4.0')"), scratch)
@@ -290,3 +292,21 @@ def test_late_and_corrected_loads_equal_a_rebuild(spark, scratch):
     assert rows_of_spark(merged) == rows_of_spark(H.ad_price_history(corrected))
     merged = P.merge_loads(clean.limit(0), ["1.0", "2.0"], scratch, 4)
     assert rows_of_spark(merged) == rows_of_spark(H.ad_price_history(clean.where("_load_id not in ('1.0', '2.0')")))
+    earlier = P.read_price_history(spark, scratch, 2)
+    assert rows_of_spark(earlier) == rows_of_spark(H.ad_price_history(clean))
+
+
+def test_a_merge_writes_only_the_ads_of_its_loads(spark, scratch):
+    from motorlake.operators import history as H
+    from motorlake.plans import price_history as P
+
+    rows = [(f"ad{i}", "0.0", i) for i in range(50)] + [("ad7", "1.0", 5), ("new", "1.0", 6)]
+    clean = spark.createDataFrame(rows, "url string, _load_id string, price int")
+    P.start_price_history(clean.where("_load_id = '0.0'"), scratch)
+    for _ in range(2):  # a repeated merge changes nothing
+        merged = P.merge_loads(clean.where("_load_id = '1.0'"), ["1.0"], scratch, 1)
+        assert rows_of_spark(merged) == rows_of_spark(H.ad_price_history(clean))
+    written = spark.read.parquet(f"{scratch}/versions/version=1")
+    assert {r.url for r in written.collect()} == {"ad7", "new"}
+    withdrawn = P.merge_loads(clean.limit(0), ["1.0"], scratch, 2)
+    assert rows_of_spark(withdrawn) == rows_of_spark(H.ad_price_history(clean.where("_load_id = '0.0'")))
