@@ -1,7 +1,8 @@
 """Preparing the documents table for training, stage by stage.
 
-Each stage takes what the one before kept and writes its own result, so a
-failed run can be continued and every decision can be looked at later.
+Each stage takes what the one before kept and writes its own result, so every
+decision can be looked at later, and a failed run can be continued by giving
+its folder again.
 """
 
 from __future__ import annotations
@@ -85,15 +86,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
+def _finished(spark: SparkSession, out: str, name: str) -> str | None:
+    """The table that an earlier run completed for a stage, if any."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out, f"{name}-*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Take the documents of ``folder`` through all stages; returns the packed pieces.
 
-    Each stage's result is a Parquet table in the shared checkpoint folder.
+    Each stage's result is a Parquet table in ``out``, by default a new folder
+    in the shared checkpoint folder.  Stages that an earlier run completed in
+    ``out`` are not run again; what it left unfinished is ignored.
     """
     ensure_checkpoint_folder(spark)
-    out = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    out = out or f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{out}/{name}")
-        docs = spark.read.parquet(f"{out}/{name}")
+        path = _finished(spark, out, name)
+        if path is None:
+            path = f"{out}/{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import os
+
+import pytest
+
 import corpus_pipeline
 
 
@@ -64,3 +68,28 @@ def test_near_copies_leave_no_scraps(spark, scratch):
     kept = {r.doc_id: r.text for r in found.collect()}
     assert kept == {1: rows[0][1], 3: rest[0], 5: words("o")}
     assert corpus_pipeline.near_dedup(spark, docs, scratch).columns == docs.columns
+
+
+def test_a_broken_run_continues_where_it_stopped(spark, scratch, monkeypatch):
+    spark.range(5).write.parquet(f"{scratch}/documents.parquet")
+    calls, broken = [], [True]
+
+    def even(spark, docs, folder):
+        calls.append("even")
+        return docs.where("id % 2 = 0")
+
+    def large(spark, docs, folder):
+        calls.append("large")
+        if broken.pop():
+            spark.range(1).write.parquet(f"{scratch}/out/large-unfinished")
+            os.remove(f"{scratch}/out/large-unfinished/_SUCCESS")
+            raise RuntimeError("stopped")
+        return docs.where("id > 1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even), ("large", large)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, scratch, f"{scratch}/out")
+    broken.append(False)
+    for _ in range(2):
+        assert {r.id for r in corpus_pipeline.run(spark, scratch, f"{scratch}/out").collect()} == {2, 4}
+    assert calls == ["even", "large", "large"]
