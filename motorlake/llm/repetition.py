@@ -3,13 +3,17 @@
 The suffix array of a batch of texts is built by prefix doubling: suffixes
 that still share their first h words are ordered by the h words after them,
 and suffixes that are already unique are left alone.  Neighbours in the array
-give the longest common prefixes.  A run of neighbours with a common prefix is
+give the longest common prefixes.  Long texts are cut into words piece by
+piece, so memory is a small multiple of the text however often it repeats.  A run of neighbours with a common prefix is
 one repeated passage, so the words that repeated passages cover are those from
 each suffix start up to its longer common prefix with a neighbour.
 """
 
 from __future__ import annotations
 
+import io
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +23,11 @@ from pyspark.sql import DataFrame
 from motorlake.llm.texts import measure_texts, slices
 
 SYMBOLS = b"#*$%&|<>"
+#: Words that suffixes are compared by for all pairs at once; longer prefixes are compared pair by pair.
+SINGLE_STEPS = 64
+#: Bytes of a text that are cut into words at once.
+PIECE_BYTES = 1 << 20
+SPACE = re.compile(rb"[ \t-\r]")
 
 
 @dataclass(frozen=True)
@@ -36,67 +45,122 @@ class RepetitionLimits:
     longest_percent: int = 10
 
 
-def _suffix_ranks(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The suffix array of texts that lie one after another, and the ranks after each doubling.
+def _suffix_array(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Starts of all suffixes, text by text and in the order of their words.
 
-    ``words`` are word numbers, ``ends`` the end of each word's own text.
-    Suffixes of different texts never share a rank.
+    ``words`` are word numbers of texts that lie one after another, ``ends``
+    the end of each word's own text, where its suffix ends too.
     """
     n = len(words)
-    rank = np.full(n + 1, -1, np.int64)
-    order = np.lexsort((words, ends))
-    new = np.r_[True, (np.diff(words[order]) != 0) | (np.diff(ends[order]) != 0)]
+    rank = np.empty(n, np.int32)
+    active = np.lexsort((words, ends)).astype(np.int32)
+    new = np.r_[True, (np.diff(words[active]) != 0) | (np.diff(ends[active]) != 0)]
     first = np.flatnonzero(new)
-    rank[order] = first[np.cumsum(new) - 1]
-    levels, width = [rank.astype(np.int32)], 1
     sizes = np.diff(np.r_[first, n])
-    active = order[np.repeat(sizes, sizes) > 1]
+    rank[active] = np.repeat(first, sizes)
+    active, width = active[np.repeat(sizes > 1, sizes)], 1
     while len(active):
-        after = active + width
-        follow = np.where(after < ends[active], rank[np.minimum(after, n)], -1)
-        key = rank[active] * (n + 1) + follow + 1
+        after = active + np.int32(width)
+        inside = after < ends[active]
+        key = rank[active].astype(np.int64) * (n + 1)
+        key[inside] += rank[after[inside]] + 1
+        del after, inside
         by = np.argsort(key, kind="stable")
         active, key = active[by], key[by]
-        group = rank[active]
-        starts = np.flatnonzero(np.r_[True, np.diff(group) != 0])
-        place = np.arange(len(active)) - np.repeat(starts, np.diff(np.r_[starts, len(active)]))
-        new = np.r_[True, np.diff(key) != 0]
-        first = np.flatnonzero(new)
+        del by
+        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        group = key[first] // (n + 1)
+        del key
         sizes = np.diff(np.r_[first, len(active)])
-        rank[active] = group + np.repeat(place[first], sizes)
-        active = active[np.repeat(sizes, sizes) > 1]
-        levels.append(rank.astype(np.int32))
+        groups = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+        opening = np.repeat(first[groups], np.diff(np.r_[groups, len(first)]))
+        rank[active] = np.repeat((group + first - opening).astype(np.int32), sizes)
+        active = active[np.repeat(sizes > 1, sizes)]
         width *= 2
-    array = np.empty(n, np.int64)
-    array[rank[:n]] = np.arange(n)
-    return array, levels
+    array = np.empty(n, np.int32)
+    array[rank] = np.arange(n, dtype=np.int32)
+    return array
+
+
+def _common_lengths(words: np.ndarray, left: np.ndarray, right: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """How many words, at most ``room``, are equal from each ``left`` and its ``right`` on."""
+    length = np.zeros(len(left), np.int32)
+    active = np.arange(len(left))
+    for step in range(SINGLE_STEPS):
+        active = active[room[active] > step]
+        active = active[words[left[active] + step] == words[right[active] + step]]
+        length[active] = step + 1
+    for i in active.tolist():
+        a, b, at, limit, size = int(left[i]), int(right[i]), SINGLE_STEPS, int(room[i]), SINGLE_STEPS
+        while at < limit:
+            size = min(2 * size, 1 << 20, limit - at)
+            differ = words[a + at : a + at + size] != words[b + at : b + at + size]
+            if differ.any():
+                at += int(differ.argmax())
+                break
+            at += size
+        length[i] = at
+    return length
 
 
 def longest_repeats(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each word, the length of the longest passage that starts there and occurs elsewhere in its text."""
+    """For each word, the length of the longest passage that starts there and occurs elsewhere in its text.
+
+    Where a suffix and its neighbour in the suffix array follow equal words,
+    their common prefix is that of the suffixes one word earlier less one
+    word.  Only the others are compared; their prefixes have at most
+    ``2 n log n`` words together, and memory stays linear in ``n``.
+    """
     n = len(words)
-    found = np.zeros(n, np.int64)
     if n < 2:
-        return found
-    array, levels = _suffix_ranks(words, ends)
-    left, right = array[:-1], array[1:]
-    near = levels[0][left] == levels[0][right]
-    left, right = left[near], right[near]
-    common = np.zeros(len(left), np.int64)
-    for level in range(len(levels) - 1, -1, -1):
-        rank = levels[level]
-        common += np.where(rank[left + common] == rank[right + common], 1 << level, 0)
-    np.maximum.at(found, left, common)
-    np.maximum.at(found, right, common)
+        return np.zeros(n, np.int32)
+    array = _suffix_array(words, ends)
+    near = ends[array[:-1]] == ends[array[1:]]
+    before = np.full(n, -1, np.int32)
+    before[array[1:][near]] = array[:-1][near]
+    del array, near
+    opens = np.r_[True, ends[1:] != ends[:-1]]
+    compared = opens | (before < 0) | opens[before] | (words[np.arange(n) - 1] != words[before - 1])
+    places = np.flatnonzero(compared & (before >= 0))
+    common = np.zeros(n, np.int32)
+    room = ends[places] - np.maximum(places, before[places])
+    common[places] = _common_lengths(words, places, before[places], room)
+    at = np.arange(n, dtype=np.int32)
+    source = np.maximum.accumulate(np.where(compared, at, 0))
+    common = common[source] - (at - source)
+    del source, at
+    later = np.flatnonzero(before >= 0)
+    found = common.copy()
+    found[before[later]] = np.maximum(common[before[later]], common[later])
     return found
 
 
 def covered_words(starts: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
     """Which of ``n`` words lie in any span ``[start, start + length)``."""
-    edges = np.zeros(n + 1, np.int64)
+    edges = np.zeros(n + 1, np.int32)
     np.add.at(edges, starts, 1)
     np.add.at(edges, starts + lengths, -1)
-    return np.cumsum(edges[:n]) > 0
+    return np.cumsum(edges[:n], dtype=np.int32) > 0
+
+
+def _word_lists(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text, one list per piece."""
+    start = 0
+    while start < len(text):
+        space = SPACE.search(text, start + PIECE_BYTES)
+        stop = space.end() if space else len(text)
+        yield text[start:stop].split()
+        start = stop
+
+
+def _repeated_lines(text: bytes) -> int:
+    """Lines with a word that equal an earlier line."""
+    seen, written = set(), 0
+    for line in io.BytesIO(text):
+        if not line.isspace():
+            written += 1
+            seen.add(line.removesuffix(b"\n"))
+    return written - len(seen)
 
 
 def measure_repetition(texts: list[bytes], limits: RepetitionLimits = RepetitionLimits()) -> tuple:
@@ -104,22 +168,27 @@ def measure_repetition(texts: list[bytes], limits: RepetitionLimits = Repetition
     number: dict[bytes, int] = {}
     n_words, word_chars, n_symbols, dup_lines, ids = [], [], [], [], []
     for text in texts:
-        words = text.split()
-        n_words.append(len(words))
-        word_chars.append(len(b"".join(words).decode("utf-8", "replace")))
+        chars, parts = 0, [np.zeros(0, np.int32)]
+        for words in _word_lists(text):
+            chars += len(b"".join(words).decode("utf-8", "replace"))
+            parts.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)))
+        ids.append(np.concatenate(parts))
+        n_words.append(len(ids[-1]))
+        word_chars.append(chars)
         n_symbols.append(len(text) - len(text.translate(None, SYMBOLS)))
-        lines = [x for x in text.split(b"\n") if x and not x.isspace()]
-        dup_lines.append(len(lines) - len(set(lines)))
-        ids.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words)))
+        dup_lines.append(_repeated_lines(text))
     counts = np.array(n_words, np.int64)
     bounds = np.r_[0, np.cumsum(counts)]
     total = int(bounds[-1])
-    repeats = longest_repeats(np.concatenate(ids), np.repeat(bounds[1:], counts)) if total else np.zeros(0, np.int64)
+    ends = np.repeat(bounds[1:].astype(np.int32), counts)
+    repeats = longest_repeats(np.concatenate(ids), ends) if total else np.zeros(0, np.int32)
+    del ids, ends
     starts = np.flatnonzero(repeats >= limits.window)
     covered = np.r_[0, np.cumsum(covered_words(starts, repeats[starts], total))]
     n_repeat = covered[bounds[1:]] - covered[bounds[:-1]]
     longest = np.zeros(len(texts), np.int64)
-    np.maximum.at(longest, np.repeat(np.arange(len(texts)), counts), repeats)
+    written = np.flatnonzero(counts)
+    longest[written] = np.maximum.reduceat(repeats, bounds[written]) if total else 0
     failed = (counts < limits.min_words) | (100 * n_repeat > limits.covered_percent * counts)
     too_long = (longest > limits.longest_words) & (100 * longest >= limits.longest_percent * counts)
     return counts, word_chars, n_symbols, dup_lines, n_repeat, longest, failed, ~failed & ~too_long

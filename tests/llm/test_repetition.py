@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 from motorlake.llm.repetition import RepetitionLimits, keep_unrepetitive, measure_repetition, score_repetition
@@ -55,3 +56,20 @@ def test_counts_and_verdicts(spark):
     kept = keep_unrepetitive(docs, RepetitionLimits(longest_percent=5))
     assert kept.schema == docs.schema and sorted(str(r.doc_id) for r in kept.collect()) == ["1", "1", "None"]
     assert score_repetition(docs.limit(0)).count() == 0
+
+
+def test_very_long_texts_take_little_memory():
+    n = 500_000
+    tracemalloc.start()
+    n_words, word_chars, _, dup_lines, n_repeat, longest, _, _ = measure_repetition([b"word\n" * n, b"a b"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (n_words[0], word_chars[0], dup_lines[0], n_repeat[0], longest[0]) == (n, 4 * n, n - 1, n, n - 1)
+    assert peak < 100 * n
+
+
+def test_long_repeats_end_at_the_first_difference():
+    passage = [f"w{i}" for i in range(5000)]
+    text = " ".join([*passage, "x", *passage[:4321], "y", *passage[100:3000]])
+    n_words, _, _, _, n_repeat, longest, _, _ = measure_repetition([text.encode()])
+    assert (n_words[0], n_repeat[0], longest[0]) == (12223, 2 * 4321 + 2900, 4321)
