@@ -310,3 +310,15 @@ def test_a_merge_writes_only_the_ads_of_its_loads(spark, scratch):
     assert {r.url for r in written.collect()} == {"ad7", "new"}
     withdrawn = P.merge_loads(clean.limit(0), ["1.0"], scratch, 2)
     assert rows_of_spark(withdrawn) == rows_of_spark(H.ad_price_history(clean.where("_load_id = '0.0'")))
+
+
+def test_stored_prices_have_few_files_for_many_loads(spark, scratch):
+    from motorlake.operators import history as H
+    from motorlake.plans import price_history as P
+
+    clean = spark.range(600).selectExpr("concat('ad', id % 7) url", "concat(id % 300, '.0') _load_id", "int(id % 5) price")
+    later = [f"{i}.0" for i in range(100, 300)]
+    P.start_price_history(clean.where(~F.col("_load_id").isin(later)), scratch)
+    merged = P.merge_loads(clean, later, scratch, 1)
+    assert rows_of_spark(merged) == rows_of_spark(H.ad_price_history(clean))
+    assert len(spark.read.parquet(f"{scratch}/prices").inputFiles()) < 100
