@@ -7,9 +7,11 @@ its own, and a load that is loaded again only replaces its own summary.
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from motorlake.operators.history import SPAN_SECONDS
 from motorlake.operators.listings import LOAD_ID
@@ -38,14 +40,21 @@ def load_summaries(clean: DataFrame) -> DataFrame:
 
 
 def store_load_summaries(clean: DataFrame, path: str) -> None:
-    """Summarize the loads in ``clean`` and add them to the table at ``path``; a load's earlier summary is replaced."""
-    summaries = load_summaries(clean).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    summaries.partitionBy(LOAD_ID).parquet(path)
+    """Summarize the loads in ``clean`` and add them to the table at ``path``; they take the place of the loads' earlier summaries.
+
+    Each call adds a few files, however many loads it has.
+    """
+    # Sorts by time; the random part tells calls of the same moment apart.
+    stored = f"{datetime.now(UTC).isoformat(timespec='microseconds')} {uuid.uuid4().hex}"
+    load_summaries(clean).withColumn("stored", F.lit(stored)).write.mode("append").parquet(path)
 
 
 def read_load_summaries(spark: SparkSession, path: str) -> DataFrame:
-    schema = StructType.fromDDL(f"{SUMMARY_SCHEMA}, {LOAD_ID} string")  # ids stay text
-    return spark.read.schema(schema).parquet(path)
+    """The newest summary of each load."""
+    stored = spark.read.schema(f"{SUMMARY_SCHEMA}, {LOAD_ID} string, stored string").parquet(path)
+    newest = stored.groupBy(F.col(LOAD_ID).alias("_load")).agg(F.max("stored").alias("_newest"))
+    of_newest = F.col(LOAD_ID).eqNullSafe(F.col("_load")) & (F.col("stored") == F.col("_newest"))
+    return stored.join(newest, of_newest, "left_semi").drop("stored")
 
 
 def _earlier(value: str, merge, combine) -> Column:

@@ -68,3 +68,12 @@ def test_large_months_within_error(spark):
     assert one.month == dt.date(2024, 1, 1) and one.later_month == dt.date(2024, 3, 1)
     assert one.shared_ads <= 0.03 * 150_000 and abs(one.left_ads - 75_000) <= 0.03 * 150_000
     assert S.load_price_drift(S.load_summaries(rows)).count() == 0
+
+
+def test_summaries_of_many_loads_have_few_files(spark, tmp_path):
+    clean = spark.range(600).selectExpr("concat(id % 300, '.0') _load_id", "concat('ad', id) url", "int(id) price")
+    for _ in range(2):
+        S.store_load_summaries(clean, str(tmp_path / "loads"))
+    stored = S.read_load_summaries(spark, str(tmp_path / "loads"))
+    assert stored.count() == 300 and stored.agg(F.sum("prices")).first()[0] == 600
+    assert len(stored.inputFiles()) < 100
