@@ -1,8 +1,8 @@
 """Price drops of ads, emitted as loads stream in.
 
-The stream's state holds one row per ad: the last load that had a price for it,
-and that price.  Each micro-batch brings the ads it touches together with
-their state, so its cost follows the arriving rows and not the ads known.
+The stream's state holds for each ad the last load that had a price for it,
+and that price.  Ads are kept in groups, as Python is called once for each
+group that a micro-batch touches and not once for each ad.
 """
 
 from __future__ import annotations
@@ -19,29 +19,33 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from motorlake.operators.listings import LOAD_ID, clean_listings
 from motorlake.streaming.raw_streams import raw_stream
 
+#: Groups that the ads are dealt to by their addresses; fixed for as long as a checkpoint is used.
+AD_GROUPS = 1024
+
 DROP_SCHEMA = f"url string, {LOAD_ID} string, previous_load string, previous_price int, price int"
-STATE_SCHEMA = "load_time decimal(38,6), load_id string, price int"
+STATE_SCHEMA = "url array<string>, load_time array<decimal(38,6)>, load_id array<string>, price array<int>"
 
 
 def find_drops(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One ad's drops in a micro-batch; keeps its newest load price as state.
+    """The drops of one group's ads in a micro-batch; keeps each ad's newest load price as state.
 
-    Loads that aren't newer than the one in the state were compared before and
-    are passed over.
+    Loads that aren't newer than the ad's one in the state were compared before
+    and are passed over.
     """
-    last = state.get if state.exists else None
-    prices: dict[tuple[Decimal, str], int] = {}
+    last = {url: tuple(at) for url, *at in zip(*state.get)} if state.exists else {}
+    prices: dict[tuple[str, Decimal, str], int] = {}
     for rows in batches:
-        for load_time, load_id, price in zip(rows["load_time"], rows[LOAD_ID], rows["price"]):
-            prices[load_time, load_id] = max(int(price), prices.get((load_time, load_id), int(price)))
+        for *at, price in zip(rows["url"], rows["load_time"], rows[LOAD_ID], rows["price"]):
+            prices[tuple(at)] = max(int(price), prices.get(tuple(at), int(price)))
     drops = []
-    for (load_time, load_id), price in sorted(prices.items()):
-        if last is not None and (load_time, load_id) <= (last[0], last[1]):
+    for (url, *load), price in sorted(prices.items()):
+        before = last.get(url)
+        if before is not None and tuple(load) <= before[:2]:
             continue
-        if last is not None and price < last[2]:
-            drops.append((key[0], load_id, last[1], last[2], price))
-        last = (load_time, load_id, price)
-    state.update(last)
+        if before is not None and price < before[2]:
+            drops.append((url, load[1], before[1], before[2], price))
+        last[url] = (*load, price)
+    state.update(tuple(map(list, zip(*((url, *at) for url, at in last.items())))))
     yield pd.DataFrame(drops, columns=["url", LOAD_ID, "previous_load", "previous_price", "price"])
 
 
@@ -63,7 +67,8 @@ def start_stream_price_drops(
     priced = clean_listings(raw_stream(spark, raw_path), "null").select(
         "url", LOAD_ID, "price", F.col(LOAD_ID).try_cast("decimal(38,6)").alias("load_time")
     )
-    drops = priced.dropna().groupBy("url").applyInPandasWithState(
+    grouped = priced.dropna().withColumn("ads", F.pmod(F.xxhash64("url"), F.lit(AD_GROUPS))).groupBy("ads")
+    drops = grouped.applyInPandasWithState(
         find_drops, DROP_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

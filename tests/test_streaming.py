@@ -233,3 +233,36 @@ def test_hidden_exports_are_refused(spark, tmp_path):
     (landing / "_x.csv").write_text("URL\nhttps://example.test/1\n")
     with pytest.raises(ValueError, match="_x.csv"):
         ingest.start_stream_ingest(spark, str(landing), str(tmp_path / "raw"), str(tmp_path / "ckpt"), "s", available_now=True)
+
+
+def test_one_call_finds_the_drops_of_many_ads():
+    from decimal import Decimal
+
+    import pandas as pd
+
+    from motorlake.streaming.price_drops import find_drops
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def drops(*rows):
+        batch = pd.DataFrame([(u, Decimal(n), str(n), p) for u, n, p in rows], columns=["url", "load_time", "_load_id", "price"])
+        return [tuple(r) for found in find_drops((0,), iter([batch]), state) for r in found.itertuples(index=False)]
+
+    state = State()
+    assert drops(("a", 1, 5), ("b", 1, 9), ("b", 2, 7), ("b", 2, 8)) == [("b", "2", "1", 9, 8)]
+    assert drops(("a", 3, 4), ("b", 2, 1), ("c", 3, 1)) == [("a", "3", "1", 5, 4)]
+
+
+def test_only_the_named_loads_are_read(spark, tmp_path):
+    from motorlake.operators.listings import RAW_SCHEMA
+    from motorlake.sources.raw_store import append_load, read_loads
+
+    ids = ["1.5", "a:b/c", "x=[1]", "d"]
+    rows = spark.createDataFrame([tuple(i if f.name == "_load_id" else None for f in RAW_SCHEMA) for i in ids], RAW_SCHEMA)
+    append_load(rows, str(tmp_path / "raw"))
+    found = read_loads(spark, str(tmp_path / "raw"), ids[:3])
+    assert sorted(r[0] for r in found.select("_load_id").collect()) == ids[:3] and len(found.inputFiles()) == 3
