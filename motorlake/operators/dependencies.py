@@ -1,9 +1,11 @@
 """Which columns determine others, apart from some faulty rows.
 
 A set of columns determines another column if few rows would have to go for
-rows equal in the set to be equal in the other column too.  Sets are tried from
-small to large.  A column that is already determined by part of a set is not
-looked at again, so most large sets are never counted.
+rows equal in the set to be equal in the other column too.  Adding columns to a
+set never makes it worse, so sets are tried from both ends: where a small one
+determines a column, larger ones around it aren't counted, and where a large one
+fails to, no part of it is.  Most sets of middle size, which have by far the
+most groups, are settled that way.
 """
 
 from __future__ import annotations
@@ -44,24 +46,32 @@ def column_dependencies(rows: DataFrame, columns: Sequence[str] = VEHICLE_COLUMN
     ``violations`` is the least number of rows to remove, at most ``max_error``
     of all.  Sets of which a part already determines the column are left out.
     NULL equals NULL.  Rows are first counted by their values, and each size of
-    set is one more aggregation of these counts.  The result and the driver
-    hold at most one row per set and column, whatever the table's size.
+    set is one more aggregation of these counts, if any set of it is still open.
+    The result and the driver hold at most one row per set and column, whatever
+    the table's size.
     """
     spark, columns, error = rows.sparkSession, sorted(columns), Fraction(max_error)
     ensure_checkpoint_folder(spark)
     counted = rows.groupBy(*columns).agg(F.count("*").alias("n")).checkpoint()
     total = counted.agg(F.sum("n")).first()[0] or 0
-    found: dict[tuple[tuple[int, ...], int], int] = {}
-    for size in range(1, len(columns)) if total else ():
-        wanted = {
-            (chosen, other)
-            for chosen in combinations(range(len(columns)), size)
-            for other in range(len(columns))
-            if other not in chosen and not any(o == other and set(part) < set(chosen) for part, o in found)
-        }
-        if not wanted:
-            break
-        kept = _kept_rows(counted, columns, wanted)
-        found |= {pair: total - n for pair, n in kept.items() if total - n <= error * total}
+    counted_sets: dict[tuple[tuple[int, ...], int], int] = {}
+
+    def determines(violations: int) -> bool:
+        return violations <= error * total
+
+    def settled(chosen: tuple[int, ...], other: int) -> bool:
+        """Whether a part of the set determines the column, or a larger set doesn't."""
+        return any(
+            o == other and (set(tried) < set(chosen) if determines(n) else set(tried) > set(chosen))
+            for (tried, o), n in counted_sets.items()
+        )
+
+    sizes = sorted(range(1, len(columns)), key=lambda size: (min(size, len(columns) - size), -size))
+    for size in sizes if total else ():
+        sets = combinations(range(len(columns)), size)
+        wanted = {(s, other) for s in sets for other in range(len(columns)) if other not in s and not settled(s, other)}
+        if wanted:
+            counted_sets |= {pair: total - n for pair, n in _kept_rows(counted, columns, wanted).items()}
+    found = {(s, other): n for (s, other), n in counted_sets.items() if determines(n) and not settled(s, other)}
     result = [(",".join(columns[i] for i in chosen), columns[other], n) for (chosen, other), n in found.items()]
     return spark.createDataFrame(result, "determinants string, dependent string, violations bigint")

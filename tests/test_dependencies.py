@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from motorlake import jobs
+from motorlake.operators import dependencies
 from motorlake.operators.dependencies import VEHICLE_COLUMNS, column_dependencies
 from tests.compare import rows_of_spark
 
@@ -34,3 +35,12 @@ def test_small_tables(spark):
     found = rows_of_spark(column_dependencies(rows, ["b", "a", "c"]))
     assert set(found) == {("b", "a", 0), ("a", "b", 0), ("c", "a", 0), ("c", "b", 0)}
     assert column_dependencies(rows.limit(0), ["a", "b"]).count() == 0
+
+
+def test_parts_of_a_set_that_fails_are_not_counted(spark, monkeypatch):
+    count, tried = dependencies._kept_rows, []
+    monkeypatch.setattr(dependencies, "_kept_rows", lambda rows, columns, wanted: tried.extend(wanted) or count(rows, columns, wanted))
+    # d is c once more; every combination of a, b and c occurs.
+    rows = spark.range(27).selectExpr("id % 3 a", "id div 3 % 3 b", "id div 9 c", "id div 9 d")
+    assert set(rows_of_spark(column_dependencies(rows, ["a", "b", "c", "d"]))) == {("c", "d", 0), ("d", "c", 0)}
+    assert {s for s, other in tried if other in (0, 1)} == {(1, 2, 3), (0, 2, 3)}
