@@ -68,31 +68,34 @@ def load_prices(clean: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous(points: DataFrame) -> DataFrame:
-    """Each ad's priced loads with the priced load before as ``_prev``.
+def _price_changes(points: DataFrame) -> DataFrame:
+    """The loads that changed an ad's price, and its first: with the priced load before as ``_prev``, and the ad's last as ``_final``.
 
-    Loads are ordered within fixed spans of load time, and one last load per
-    span carries over to the next span, so however often an ad was loaded, no
-    task orders more than a span's loads or one row per span.
+    Loads are compared within fixed spans of load time first.  What is then
+    ordered per ad are its changes and one load of each span, so however often
+    an ad was loaded, no task orders more than that or a span's loads.
     """
     point = F.struct("_order", LOAD_ID, "price")
-    spans = points.withColumn("_span", F.floor(F.col("_order") / SPAN_SECONDS))
-    inside = Window.partitionBy("url", "_span").orderBy("_order", LOAD_ID)
-    last = spans.groupBy("url", "_span").agg(F.max(point).alias("_last"))
-    before = last.select(
-        F.col("url").alias("_url"),
-        F.col("_span").alias("_of"),
-        F.lag("_last").over(Window.partitionBy("url").orderBy("_span")).alias("_carried"),
+    span, ad = Window.partitionBy("url", "_span"), Window.partitionBy("url")
+    changed = F.col("_prev").isNull() | (F.col("_prev.price") != F.col("price"))
+    inside = points.withColumn("_span", F.floor(F.col("_order") / SPAN_SECONDS)).select(
+        "url", LOAD_ID, "_order", "price", F.lag(point).over(span.orderBy("_order", LOAD_ID)).alias("_prev"), F.max(point).over(span).alias("_last")
     )
-    ordered = spans.withColumn("_inside", F.lag(point).over(inside))
-    joined = ordered.join(before, (F.col("url") == F.col("_url")) & F.col("_span").eqNullSafe(F.col("_of")))
-    return joined.select("url", LOAD_ID, "_order", "price", F.coalesce("_inside", "_carried").alias("_prev"))
+    across = inside.where(changed).select(
+        "url",
+        LOAD_ID,
+        "_order",
+        "price",
+        F.coalesce("_prev", F.lag("_last").over(ad.orderBy("_order", LOAD_ID))).alias("_prev"),
+        F.max("_last").over(ad).alias("_final"),
+    )
+    return across.where(changed)
 
 
 def price_drops(clean: DataFrame) -> DataFrame:
     """Per url and load, a price below the previous priced load's price."""
     return (
-        _with_previous(load_prices(clean))
+        _price_changes(load_prices(clean))
         .where(F.col("price") < F.col("_prev.price"))
         .select(
             "url",
@@ -114,13 +117,11 @@ def price_versions(points: DataFrame) -> DataFrame:
     A run starts where the price differs from that of the load before, and
     ends with the load before the next start, or with the ad's last load.
     """
-    starts = _with_previous(points).where(F.col("_prev").isNull() | (F.col("_prev.price") != F.col("price")))
-    runs = starts.withColumn("_to", F.lead("_prev").over(Window.partitionBy("url").orderBy("_order", LOAD_ID)))
-    last = points.groupBy("url").agg(F.max(F.struct("_order", LOAD_ID)).getField(LOAD_ID).alias("_last_load"))
-    return runs.join(last, "url").select(
+    runs = _price_changes(points).withColumn("_to", F.lead("_prev").over(Window.partitionBy("url").orderBy("_order", LOAD_ID)))
+    return runs.select(
         "url",
         F.col(LOAD_ID).alias("valid_from_load"),
-        F.coalesce(F.col("_to").getField(LOAD_ID), F.col("_last_load")).alias("valid_to_load"),
+        F.coalesce("_to", "_final").getField(LOAD_ID).alias("valid_to_load"),
         "price",
         F.col("_to").isNull().alias("is_current"),
     )

@@ -322,3 +322,12 @@ def test_stored_prices_have_few_files_for_many_loads(spark, scratch):
     merged = P.merge_loads(clean, later, scratch, 1)
     assert rows_of_spark(merged) == rows_of_spark(H.ad_price_history(clean))
     assert len(spark.read.parquet(f"{scratch}/prices").inputFiles()) < 100
+
+
+def test_price_versions_read_the_prices_once(spark, scratch):
+    from motorlake.operators import history as H
+
+    spark.range(9).selectExpr("'ad' url", "concat(id, '.0') _load_id", "int(id / 3) price", "cast(id as decimal(38,6)) _order").write.parquet(f"{scratch}/prices")
+    versions = H.price_versions(spark.read.parquet(f"{scratch}/prices"))
+    assert versions._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    assert rows_of_spark(versions.select("valid_from_load", "valid_to_load")) == {("0.0", "2.0"): 1, ("3.0", "5.0"): 1, ("6.0", "8.0"): 1}
