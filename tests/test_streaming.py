@@ -266,3 +266,11 @@ def test_only_the_named_loads_are_read(spark, tmp_path):
     append_load(rows, str(tmp_path / "raw"))
     found = read_loads(spark, str(tmp_path / "raw"), ids[:3])
     assert sorted(r[0] for r in found.select("_load_id").collect()) == ids[:3] and len(found.inputFiles()) == 3
+
+
+def test_cleaning_rules_are_put_together_once(spark, sf0001, monkeypatch):
+    raw = read_raw_listings(spark, sf0001)
+    columns = L.quarantine_values(raw).columns
+    monkeypatch.setattr(L.C, "from_candidate", None)  # a micro-batch that made the rules again would fail
+    assert L.quarantine_values(raw).columns == columns
+    assert "Join" not in raw_streams.load_quality(raw)._jdf.queryExecution().optimizedPlan().toString()
