@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from motorlake.operators.history import load_prices, merge_price_history, price_versions
 from motorlake.operators.listings import LOAD_ID
-from motorlake.sources.raw_store import replace_load
+from motorlake.sources.raw_store import LOAD_DAY, replace_load, replace_load_in_day
 
 #: Every so many versions all prices and the whole history are written.
 WHOLE_EVERY = 16
@@ -89,12 +89,16 @@ def merge_loads(clean: DataFrame, load_ids: list[str], folder: str, version: int
 
 
 def withdraw_load(spark: SparkSession, load_id: str, tables: list[str], folder: str, version: int) -> DataFrame:
-    """Take one load back from stored ``tables`` partitioned by load, and from the price history.
+    """Take one load back from stored ``tables``, partitioned by load or by day of load time, and from the price history.
 
     Other loads' rows stay as they are.  Loading the same rows again under
     the same id brings the load back.
     """
     for table in tables:
-        replace_load(spark.read.parquet(table).limit(0), table, load_id)
+        stored = spark.read.parquet(table)
+        if LOAD_DAY in stored.columns:
+            replace_load_in_day(stored.drop(LOAD_DAY).limit(0), table, load_id)
+        else:
+            replace_load(stored.limit(0), table, load_id)
     nothing = spark.createDataFrame([], f"url string, price int, {LOAD_ID} string")
     return merge_loads(nothing, [load_id], folder, version)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from motorlake.operators.loads import reconcile_files
 from motorlake.plans import price_history
 from motorlake.sources.landing import infer_types_by_load
+from motorlake.sources.raw_store import replace_load_in_day, store_by_day
 
 
 def test_files_are_compared_with_what_loads_took(spark):
@@ -62,3 +63,21 @@ def test_a_withdrawn_load_leaves_every_table(spark, tmp_path):
     assert [contents(t) for t in tables] == [rows[:2]] * 3
     price_history.withdraw_load(spark, "load-unknown", tables, str(tmp_path / "history"), 2)
     assert [contents(t) for t in tables] == [rows[:2]] * 3
+
+
+def test_loads_of_a_day_share_a_folder_and_leave_alone(spark, tmp_path):
+    rows = [(f"u{i}", i, f"{i * 1000}.5") for i in range(100)] + [("late", 1, "900000.0")]
+    loads, table = spark.createDataFrame(rows, "url string, price int, _load_id string"), str(tmp_path / "clean")
+    store_by_day(loads, table)
+    assert len(list((tmp_path / "clean").glob("_load_day=*"))) == 3
+
+    def contents():
+        return sorted(tuple(r) for r in spark.read.parquet(table).select("url", "price", "_load_id").collect())
+
+    price_history.start_price_history(loads, str(tmp_path / "history"))
+    for version, gone in enumerate(["5000.5", "5000.5", "900000.0"], 1):
+        price_history.withdraw_load(spark, gone, [table], str(tmp_path / "history"), version)
+        assert contents() == sorted(r for r in rows if r[2] != "5000.5" and (version < 3 or r[2] != gone))
+    for gone in ("5000.5", "900000.0", "900000.0"):  # loading them again, one even twice, restores the table
+        replace_load_in_day(loads.where(loads._load_id == gone), table, gone)
+    assert contents() == sorted(rows)
