@@ -274,3 +274,19 @@ def test_cleaning_rules_are_put_together_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(L.C, "from_candidate", None)  # a micro-batch that made the rules again would fail
     assert L.quarantine_values(raw).columns == columns
     assert "Join" not in raw_streams.load_quality(raw)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_daily_counts_run_one_micro_batch_per_load(spark, tmp_path):
+    """A late listing is dropped although no micro-batch without rows runs between the loads."""
+    raw, checkpoint = str(tmp_path / "raw"), tmp_path / "ck"
+    # Made up for the test: the second and third loads each bring a listing that is more than a week late.
+    days = {"1": ["01/03/2024"], "2": ["20/02/2024", "20/03/2024"], "3": ["05/03/2024", "19/03/2024"]}
+    for load_id, posted in days.items():
+        rows = [{"_load_id": load_id, "brandx": "Toyota", "posted_on": f"{day} 10:00"} for day in posted]
+        made = spark.createDataFrame([tuple(r.get(c) for c in L.RAW_COLUMNS) for r in rows], L.RAW_SCHEMA)
+        append_load(made.coalesce(1), raw)
+    query = raw_streams.start_stream_daily_posted_counts(spark, raw, f"{tmp_path}/out", str(checkpoint), available_now=True, max_files=1)
+    query.awaitTermination()
+    found = raw_streams.read_daily_posted_counts(spark, f"{tmp_path}/out").collect()
+    assert sorted((r.day.isoformat(), r.listings) for r in found) == [("2024-03-01", 1), ("2024-03-19", 1), ("2024-03-20", 1)]
+    assert sorted(n for n in os.listdir(checkpoint / "commits") if n.isdigit()) == ["0", "1", "2"]
