@@ -2,14 +2,16 @@
 
 A check passes when it finds nothing.  Row checks (``not_null``,
 ``accepted_range``) of one table are evaluated together in a single
-aggregate, so a report costs one scan of the table whatever the number of
-checks; each ``unique`` check adds one aggregation keyed by its column.
+aggregate, whatever their number; each ``unique`` check adds one aggregation
+keyed by its column, which also answers ``not_null`` of that column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,18 +87,17 @@ def check_not_null(df: DataFrame, column: str, keep: Sequence[str] = ("_load_id"
     return df.where(F.col(column).isNull()).select(*keep)
 
 
-def check_unique(df: DataFrame, column: str) -> DataFrame:
+def check_unique(df: DataFrame, column: str, with_null: bool = False) -> DataFrame:
     """Each non-NULL value seen in two or more rows, with its row count.
 
     The failure count of the check is the number of rows returned (values),
-    not the number of surplus rows.
+    not the number of surplus rows.  ``with_null`` adds a row for NULL if any
+    row has it, be it only one.
     """
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
+    rows = df if with_null else df.where(F.col(column).isNotNull())
+    counts = rows.groupBy(F.col(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("occurrences"))
+    repeated = F.col("occurrences") > 1
+    return counts.where(repeated | F.col("value").isNull() if with_null else repeated)
 
 
 def check_range(df: DataFrame, bounds: Iterable[tuple[str, float | None, float | None]] = RANGE_BOUNDS) -> DataFrame:
@@ -139,20 +140,33 @@ def evaluate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
     Row checks share one aggregate; each ``unique`` check is a keyed
     aggregation of its column followed by a global count of repeated values.
+    That aggregation counts the column's NULLs too.  The other ``not_null``
+    checks, if there are no range checks, ask only for rows that fail: Parquet
+    skips partitions and row groups that have no NULLs.
     """
     spark = df.sparkSession
     parts: list[DataFrame] = []
-    row_checks = [(i, c) for i, c in enumerate(checks) if c.check_name != UNIQUE]
+    unique = dict.fromkeys(c.column_name for c in checks if c.check_name == UNIQUE)
+    keyed = [(i, c) for i, c in enumerate(checks) if c.column_name in unique and c.check_name in (UNIQUE, NOT_NULL)]
+    row_checks = [(i, c) for i, c in enumerate(checks) if (i, c) not in keyed]
     if row_checks:
-        agg = df.agg(*[F.count_if(row_failure(c)).alias(f"f{i}") for i, c in row_checks])
+        failures = {i: row_failure(c) for i, c in row_checks}
+        only_nulls = all(c.check_name == NOT_NULL for _, c in row_checks)
+        rows = df.where(reduce(or_, failures.values())) if only_nulls else df
+        agg = rows.agg(*[F.count_if(failure).alias(f"f{i}") for i, failure in failures.items()])
+        entries = [F.struct(F.lit(i).alias("idx"), F.col(f"f{i}").cast("bigint").alias("failures")) for i in failures]
+        parts.append(agg.select(F.inline(F.array(*entries))))
+    for column in unique:
+        nulls = F.sum(F.when(F.col("value").isNull(), F.col("occurrences")))
+        counts = check_unique(df, column, with_null=True).agg(
+            F.count("value").alias(UNIQUE), F.coalesce(nulls, F.lit(0)).alias(NOT_NULL)
+        )
         entries = [
-            F.struct(F.lit(i).alias("idx"), F.col(f"f{i}").cast("bigint").alias("failures")) for i, _ in row_checks
+            F.struct(F.lit(i).alias("idx"), F.col(c.check_name).cast("bigint").alias("failures"))
+            for i, c in keyed
+            if c.column_name == column
         ]
-        parts.append(agg.select(F.inline(F.array(*entries))))
-    for i, c in enumerate(checks):
-        if c.check_name == UNIQUE:
-            repeated = check_unique(df, c.column_name).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-            parts.append(repeated.select(F.lit(i).alias("idx"), "failures"))
+        parts.append(counts.select(F.inline(F.array(*entries))))
     if not parts:
         return spark.createDataFrame([], "idx int, failures bigint")
     out = parts[0]

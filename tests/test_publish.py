@@ -91,6 +91,26 @@ def test_check_report_on_empty_layer_passes_with_zero(spark):
     assert len(rows) == 3 and all(r.failures == 0 and r.status == "pass" for r in rows)
 
 
+def test_checks_count_null_and_repeated_values(spark):
+    from motorlake.operators.checks import ACCEPTED_RANGE, NOT_NULL, UNIQUE, Check, evaluate
+
+    rows = [("a", "1", 5), ("a", "1", 5), (None, "2", 50), ("b", None, None), (None, "3", 7), ("b", "", 1), ("b", "", 2)]
+    table = spark.createDataFrame(rows, "load string, id string, n int")
+    checks = [Check("load", NOT_NULL), Check("id", NOT_NULL), Check("id", UNIQUE), Check("n", NOT_NULL), Check("load", UNIQUE)]
+    assert dict(evaluate(table, checks).collect()) == {0: 2, 1: 1, 2: 2, 3: 1, 4: 2}
+    assert dict(evaluate(table, [*checks[2:4], Check("n", ACCEPTED_RANGE, 2, 9)]).collect()) == {0: 2, 1: 1, 2: 2}
+    assert dict(evaluate(table, checks[:1]).collect()) == {0: 2}
+
+
+def test_lineage_checks_read_the_rows_of_a_layer_once(spark, scratch):
+    from motorlake.operators.checks import check_report
+
+    spark.range(9).selectExpr("'load-a' _load_id", "string(id) _row_id").write.parquet(f"{scratch}/layer")
+    plan = check_report([("clean", spark.read.parquet(f"{scratch}/layer"))])._jdf.queryExecution().executedPlan().toString()
+    # The other scan asks for rows without a load id; files and row groups that have none are skipped.
+    assert plan.count("PushedFilters: []") == 1 and plan.count("PushedFilters: [IsNull(_load_id)]") == 1
+
+
 def test_append_twice_doubles_and_retry_keeps(spark, sf0001, scratch):
     raw = read_raw_listings(spark, sf0001)
     path = f"{scratch}/raw"
