replicate_changes: compute the source once

Symptom: a run shuffled the source's rows twice, once to find the parts that differ and once more to fetch the rows of those parts.
Evidence: over 709,168 listings, two stages each read all of them and wrote the same 116 MB of shuffle data; the run wrote 665 MB in all and read 2,961,318 rows.
Fix: the source's rows are kept on the executors' disks from the first use until the differing parts have been taken out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 707 -> 652 s, shuffle 6.84 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.90 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3043 -> 2572 s, shuffle 40.91 -> 26.12 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 11.43 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 674 -> 678 s, shuffle 6.30 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.85 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -7,6 +7,7 @@ rewritten.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,11 +59,15 @@ def replicate_changes(source: DataFrame, path: str, key: str, parts: int = PARTS
     """
     spark = source.sparkSession
     ensure_checkpoint_folder(spark)
-    new, old = _parted(source, key, parts), _read_parts(spark, path, source.schema)
-    sums = _checksums(new).withColumnRenamed("sums", "new").join(_checksums(old), PART, "full")
-    differing = sums.where(~F.col("new").eqNullSafe(F.col("sums"))).select(PART, F.col("new").isNull().alias("gone")).collect()
-    changed = F.col(PART).isin([r[PART] for r in differing])
-    new = new.where(changed).checkpoint()
+    # Kept on disk, so that the source is computed once for the checksums and for what is sent.
+    computed, old = _parted(source, key, parts).persist(StorageLevel.DISK_ONLY), _read_parts(spark, path, source.schema)
+    try:
+        sums = _checksums(computed).withColumnRenamed("sums", "new").join(_checksums(old), PART, "full")
+        differing = sums.where(~F.col("new").eqNullSafe(F.col("sums"))).select(PART, F.col("new").isNull().alias("gone")).collect()
+        changed = F.col(PART).isin([r[PART] for r in differing])
+        new = computed.where(changed).checkpoint()
+    finally:
+        computed.unpersist()
     rows = [t.select(F.col(key), F.struct(*(F.col(c) for c in source.columns)).alias(side)) for t, side in ((new, "new"), (old.where(changed), "old"))]
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.col("old") != F.col("new"), "changed")
     # Kept before the copy is rewritten, as the old rows are gone afterwards.
