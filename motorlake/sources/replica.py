replicate_changes: compare rows by their hashes

Symptom: to find the rows that differ, every column of both tables was shuffled, though the result holds only a key and a word.
Evidence: over 371,734 rows of the source and 416,907 of the copy, the comparison wrote 158 MB of the run's 549 MB of shuffle data.
Fix: the join gets the key and the two 64-bit hashes of each row that the checksums of the parts are already made of. Two different rows would have to agree in both hashes to pass as equal.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 707 -> 652 s, shuffle 6.84 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.90 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3043 -> 2572 s, shuffle 40.91 -> 26.12 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 11.43 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 674 -> 678 s, shuffle 6.30 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.85 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -2,13 +2,14 @@
 
 Both tables are cut into the same parts by a hash of the key.  Equal checksums
 show which parts are equal; only the others are compared row by row, sent and
-rewritten.
+rewritten.  The same row hashes serve for both, so comparing rows moves keys and
+hashes and no other columns.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,14 +24,26 @@ def _parted(table: DataFrame, key: str, parts: int) -> DataFrame:
     return table.withColumn(PART, F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
 
 
-def _checksums(parted: DataFrame) -> DataFrame:
-    """Per part its number of rows and two sums of row hashes; NULLs are hashed by their place."""
+def _row_hashes(parted: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of each row; NULLs are hashed by their place."""
     columns = [F.col(c) for c in parted.columns if c != PART]
     nulls = [c.isNull() for c in columns]
-    sums = [F.sum(F.xxhash64(F.lit(i), *columns, *nulls).cast("decimal(38,0)")) for i in (1, 2)]
+    return [F.xxhash64(F.lit(i), *columns, *nulls) for i in (1, 2)]
+
+
+def _checksums(parted: DataFrame) -> DataFrame:
+    """Per part its number of rows and the sums of their hashes."""
+    sums = [F.sum(h.cast("decimal(38,0)")) for h in _row_hashes(parted)]
     return parted.groupBy(PART).agg(F.struct(F.count("*"), *sums).alias("sums"))
 
 
+def _compare_rows(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
+    """The keys whose rows differ, with their ``change``."""
+    rows = [t.select(key, F.struct(*_row_hashes(t)).alias(side)) for t, side in ((new, "new"), (old, "old"))]
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.col("old") != F.col("new"), "changed")
+    return rows[0].join(rows[1], key, "full").select(key, change.alias("change")).where("change IS NOT NULL")
+
+
 def _write_parts(parted: DataFrame, path: str) -> None:
     stored = parted.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     stored.partitionBy(PART).parquet(path)
@@ -68,10 +81,8 @@ def replicate_changes(source: DataFrame, path: str, key: str, parts: int = PARTS
         new = computed.where(changed).checkpoint()
     finally:
         computed.unpersist()
-    rows = [t.select(F.col(key), F.struct(*(F.col(c) for c in source.columns)).alias(side)) for t, side in ((new, "new"), (old.where(changed), "old"))]
-    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.col("old") != F.col("new"), "changed")
     # Kept before the copy is rewritten, as the old rows are gone afterwards.
-    changes = rows[0].join(rows[1], key, "full").select(key, change.alias("change")).where("change IS NOT NULL").checkpoint()
+    changes = _compare_rows(new, old.where(changed), key).checkpoint()
     _write_parts(new, path)
     for part in (r[PART] for r in differing if r["gone"]):
         new.limit(0).drop(PART).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PART}={part}")
